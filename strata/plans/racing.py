@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import combine_date_time, run_timestamp
 from strata.functions.text import full_name
 from strata.layout import Layout
+from strata.session import path_exists
 from strata.operators.relational import count_if
 from strata.sources import feeds, sinks
 from strata.sources.readers import (
@@ -380,13 +381,6 @@ def read_processed_results(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def apply_results_deliveries(spark: SparkSession, deliveries: DataFrame, out: str,
                              data_source: str, now: _dt.datetime | None = None) -> None:
     """Apply any number of results deliveries to the processed dataset.
@@ -398,7 +392,7 @@ def apply_results_deliveries(spark: SparkSession, deliveries: DataFrame, out: st
     written are replaced (dynamic partition overwrite, one job).
     """
     batch = latest_delivery_rows(processed_results(deliveries, data_source, now))
-    if _path_exists(spark, out):
+    if path_exists(spark, out):
         stored = (
             read_processed_results(spark, out)
             .groupBy("race_id")

@@ -43,3 +43,11 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def new_database_name(name: str) -> str:
     """A catalog database name that no earlier run has used."""
     return f"{name}_{uuid.uuid4().hex[:10]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible store."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
