@@ -26,7 +26,7 @@ def parse_iso_date(col) -> Column:
     raises."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(
-        c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit(DATE_FORMAT))
+        c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, DATE_FORMAT)
     )
 
 
