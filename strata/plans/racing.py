@@ -563,3 +563,34 @@ def race_results_from_tables(spark: SparkSession, tables_dir: str,
                              now: _dt.datetime | None = None) -> DataFrame:
     p = processed_from_tables(spark, tables_dir, now=now)
     return race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], now)
+
+
+# ---------------------------------------------------------------------------
+# Raw feeds as catalog tables
+# ---------------------------------------------------------------------------
+
+
+def register_raw_feeds(spark: SparkSession, layout: Layout, database: str) -> DataFrame:
+    """Create the raw database if absent and register each racing feed as an
+    external table over its files, with the feed's declared columns; an
+    existing registration is replaced and dropping one keeps the files.
+    Dated feeds are partitioned by their delivery folders.
+
+    Returns each table's row count from a full scan of the registered table.
+    """
+    from strata.operators import catalog
+
+    catalog.create_database(spark, database)
+    counts = None
+    for feed in feeds.RACING_FEEDS:
+        name = f"{database}.{feed.name}"
+        path = f"{layout.raw}/{feed.location}"
+        schema = f"{feed.schema}, file_date STRING" if feed.dated else feed.schema
+        parts = ["file_date"] if feed.dated else []
+        if feed.fmt == "csv":
+            catalog.register_csv_table(spark, name, schema, path, feed.header, parts)
+        else:
+            catalog.register_json_table(spark, name, schema, path, feed.fmt == "json_multiline", parts)
+        one = catalog.row_count_frame(spark.table(name), feed.name)
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
