@@ -175,3 +175,39 @@ def multi_season_driver_points_report(spark: SparkSession, tables_dir: str,
     return racing.multi_season_driver_points(
         racing.race_results_from_tables(spark, tables_dir), seasons
     )
+
+
+SEASON_RACES_SQL_TEMPLATE = """
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name
+FROM races WHERE year = {race_year}
+"""
+
+CIRCUITS_WITH_SEASON_RACES_SQL = f"""
+SELECT c.circuitId AS circuit_id, c.circuitRef AS circuit_ref, c.name AS circuit_name, c.location,
+       c.country, c.lat AS latitude, c.lng AS longitude, c.alt AS altitude, r.raceId AS race_id,
+       r.year AS race_year, r.round, r.name AS race_name,
+       CASE WHEN regexp_full_match(r.time, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime(CAST(r.date AS VARCHAR) || ' ' || r.time, '%Y-%m-%d %H:%M:%S') END
+           AS race_timestamp
+FROM circuits c JOIN races r ON c.circuitId = r.circuitId
+WHERE r.year = {DEFAULT_SEASON}
+"""
+
+
+def season_races_report(spark: SparkSession, tables_dir: str,
+                        race_year: int = DEFAULT_SEASON) -> DataFrame:
+    """Write the processed races dataset partitioned by season, then read
+    one season: the filter on the partition column prunes every other
+    season's folder before any file is opened."""
+    layout = Layout.fresh(spark, "season_races")
+    path = layout.processed_path("races")
+    sinks.write_partitioned_overwrite(
+        racing.processed_races(racing.read_raw_table(spark, tables_dir, "races")), path, ["race_year"]
+    )
+    return racing.read_processed_races(spark, path, race_year)
+
+
+def circuits_with_season_races_report(spark: SparkSession, tables_dir: str,
+                                      race_year: int = DEFAULT_SEASON) -> DataFrame:
+    p = racing.processed_from_tables(spark, tables_dir)
+    return racing.circuits_with_season_races(p["circuits"], p["races"], race_year)

@@ -80,3 +80,20 @@ def test_join_drops_orphans_and_multiplies_duplicates(spark):
     # Race 2 has an unknown circuit; driver 11 and the NULL driver drop out.
     assert rr.count() == 2
     assert {r["race_name"] for r in rr.collect()} == {"R1"}
+
+
+def test_season_races_reads_one_partition(spark, odd_dir):
+    df = rq.season_races_report(spark, odd_dir)
+    assert df.columns == ["race_id", "race_year", "round", "circuit_id", "name", "race_timestamp",
+                          "ingestion_date"]
+    assert_same(df.select("race_id", "race_year", "round", "circuit_id", "name"), odd_dir,
+                rq.SEASON_RACES_SQL_TEMPLATE.format(race_year=rq.DEFAULT_SEASON))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(race_year" in plan and "= 2020)" in plan
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_circuits_with_season_races(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same(rq.circuits_with_season_races_report(spark, tables), tables,
+                rq.CIRCUITS_WITH_SEASON_RACES_SQL)
