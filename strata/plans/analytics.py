@@ -106,25 +106,60 @@ def qualifying_vs_finish(qualifying: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def running_sum(df: DataFrame, partition: list[str], order: list[str], value: str,
+                block: Column, name: str) -> DataFrame:
+    """Running sum of ``value`` within ``partition`` in ``order`` (peers with
+    equal order values share a total), computed in two phases so that no
+    single partition has to hold a hot group.
+
+    ``block`` must never decrease along ``order`` within a partition (for
+    example the month of a date ordered by date). Rows are summed per
+    block first (a small table), the blocks' running totals give each
+    block's offset, and the final window is keyed by (partition, block).
+    """
+    keyed = df.withColumn("_block", block)
+    block_totals = keyed.groupBy(*partition, "_block").agg(F.sum(value).alias("_block_sum"))
+    offsets = block_totals.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_block_sum").over(
+                Window.partitionBy(*partition).orderBy("_block")
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0.0),
+        ),
+    ).drop("_block_sum")
+    within = Window.partitionBy(*partition, "_block").orderBy(*order)
+    return (
+        keyed.join(offsets, [*partition, "_block"], "inner")
+        .withColumn(name, F.col("_offset") + F.sum(value).over(within))
+        .drop("_block", "_offset")
+    )
+
+
 def season_points_progression(clean: DataFrame, races: DataFrame) -> DataFrame:
     """Running season points of every driver after each of their races.
 
-    Races are ordered by date, then id. The window is keyed by (season,
-    driver), a group bounded by the races of one season.
+    Races are ordered by date, then id. The running total is computed per
+    (season, driver) in two phases split by race month, so a driver who
+    holds a large share of a season's results is still spread over up to
+    twelve tasks.
     """
     joined = clean.select("raceId", "driverId", "points").join(
         races.select("raceId", "year", "date"), "raceId", "inner"
     )
     pts = F.coalesce(F.col("points").cast("double"), F.lit(0.0))
-    w = Window.partitionBy("year", "driverId").orderBy("date", "raceId")
-    return joined.select(
+    rows = joined.select(
         F.col("year").alias("race_year"),
         F.col("raceId").alias("race_id"),
         F.col("date").alias("race_date"),
         F.col("driverId").alias("driver_id"),
         pts.alias("points"),
-        F.sum(pts).over(w).alias("cumulative_points"),
     )
+    return running_sum(
+        rows, ["race_year", "driver_id"], ["race_date", "race_id"], "points",
+        F.month("race_date"), "cumulative_points",
+    ).select("race_year", "race_id", "race_date", "driver_id", "points", "cumulative_points")
 
 
 def championship_leader_after_race(clean: DataFrame, races: DataFrame) -> DataFrame:

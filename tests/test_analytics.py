@@ -76,3 +76,16 @@ def test_leader_rejects_negative_points(spark):
     races = races.withColumn("date", F.to_date("date"))
     with pytest.raises(Exception):
         analytics.championship_leader_after_race(clean, races).collect()
+
+
+def test_running_sum_matches_plain_window(spark):
+    from pyspark.sql import Window
+    # One hot partition key holding most rows, ties in the order column, odd rows with zero values.
+    rows = [("a", d, i, float(i % 3)) for i, d in enumerate(["2020-01-05", "2020-01-05", "2020-02-01",
+                                                              "2020-03-09", "2020-03-09", "2020-07-01"] * 5)]
+    rows += [("b", "2020-05-05", 99, 0.0), ("c", "2020-12-31", 1, 2.5)]
+    df = spark.createDataFrame(rows, "k STRING, d STRING, i INT, v DOUBLE").withColumn("d", F.to_date("d"))
+    got = analytics.running_sum(df, ["k"], ["d", "i"], "v", F.month("d"), "run")
+    want = df.withColumn("run", F.sum("v").over(Window.partitionBy("k").orderBy("d", "i")))
+    key = lambda r: (r["k"], r["d"], r["i"], r["v"], r["run"])
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
