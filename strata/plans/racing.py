@@ -405,7 +405,9 @@ def apply_results_deliveries(spark: SparkSession, deliveries: DataFrame, out: st
             .where(F.col("_stored_date").isNull() | (F.col("file_date") >= F.col("_stored_date")))
             .drop("_stored_date")
         )
-    sinks.replace_partitions(batch, out, ["race_id"])
+    # The window above already clusters rows by race, so each race is
+    # written by one task without another shuffle.
+    sinks.replace_partitions(batch, out, ["race_id"], clustered=True)
 
 
 def ingest_results(spark: SparkSession, layout: Layout, data_source: str,

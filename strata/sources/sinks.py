@@ -39,16 +39,18 @@ def write_partitioned_append(df: DataFrame, path: str, cols: Sequence[str]) -> N
     df.repartition(*cols).write.mode("append").partitionBy(*cols).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, cols: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, cols: Sequence[str], clustered: bool = False) -> None:
     """Incremental load: replace exactly the partitions present in ``df``
     and keep every other one. Writing the same rows again leaves the same
     state. This is one job with no driver-side loop over partitions.
 
     Rows are clustered on the partition columns first so each partition is
-    written by one task as one file.
+    written by one task as one file; pass ``clustered=True`` when ``df`` is
+    already hash-partitioned by them (for example by a window over them)
+    to skip that shuffle.
     """
     (
-        df.repartition(*cols)
+        (df if clustered else df.repartition(*cols))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
