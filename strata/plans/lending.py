@@ -112,9 +112,8 @@ CLEANERS = {
 def run_cleaning(spark: SparkSession, layout: Layout, table: str,
                  now: _dt.datetime | None = None) -> int:
     """Read one raw lending file with its declared schema, clean it and
-    append it to the cleaned layer. Returns the rows appended, counted from
-    the cleaned input in the same job family (a metadata-only count of the
-    Parquet files written would miss nothing either)."""
+    append it to the cleaned layer. Returns the rows appended (the table's
+    row count after minus before; Parquet counts come from file footers)."""
     feed, cleaner = CLEANERS[table]
     raw = read_feed(spark, layout.raw, feed)
     cleaned = cleaner(raw, now)

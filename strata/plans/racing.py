@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import combine_date_time, run_timestamp
 from strata.functions.text import full_name
 from strata.layout import Layout
-from strata.session import path_exists
+from strata.session import ensure_checkpoint_dir, path_exists
 from strata.operators.relational import count_if
 from strata.sources import feeds, sinks
 from strata.sources.readers import (
@@ -393,12 +393,18 @@ def apply_results_deliveries(spark: SparkSession, deliveries: DataFrame, out: st
     """
     batch = latest_delivery_rows(processed_results(deliveries, data_source, now))
     if path_exists(spark, out):
+        # Stored delivery dates of the batch's races only: the semi-join on
+        # the partition column lets Spark prune every other race's folder.
+        batch_races = batch.select("race_id").distinct()
         stored = (
             read_processed_results(spark, out)
+            .select("race_id", "file_date")
+            .join(batch_races, "race_id", "left_semi")
             .groupBy("race_id")
             .agg(F.max("file_date").alias("_stored_date"))
         )
         # Cut lineage so the write does not read the folder it replaces.
+        ensure_checkpoint_dir(spark)
         stored = stored.checkpoint(eager=True)
         batch = (
             batch.join(stored, "race_id", "left")
