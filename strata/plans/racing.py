@@ -246,9 +246,10 @@ def driver_standings(race_results_df: DataFrame, wins_order: str = "asc") -> Dat
     """Points, wins and rank per season, driver name, nationality and team.
 
     Rank orders a season by points (NULL last), then by wins ascending by
-    default: on equal points the driver with fewer wins ranks higher, as the
-    original reports did; ``wins_order="desc"`` gives the usual rule. A
-    driver who changed team has one row per team.
+    default: on equal points the driver with fewer wins ranks higher, which
+    is how these standings are published; ``wins_order="desc"`` ranks the
+    driver with more wins higher instead. A driver who changed team has one
+    row per team.
 
     The aggregate is partial on the map side, so a driver holding a large
     share of results costs no skew; the rank then shuffles one row per
@@ -433,8 +434,9 @@ def ingest_results(spark: SparkSession, layout: Layout, data_source: str,
 def append_results_by_race(spark: SparkSession, layout: Layout, data_source: str,
                            now: _dt.datetime | None = None) -> DataFrame:
     """Append every delivery under race partitions, replacing nothing: a
-    re-delivered race keeps one copy of its rows per delivery. This is the
-    original loader's behaviour; ``ingest_results`` is the corrected one."""
+    re-delivered race keeps one copy of its rows per delivery, so the
+    dataset keeps every delivered row for audit. ``ingest_results`` keeps
+    only each race's latest delivery."""
     deliveries = read_all_deliveries(spark, layout.raw, feeds.RESULTS)
     out = layout.processed_path("results_appended")
     sinks.write_partitioned_append(processed_results(deliveries, data_source, now), out, ["race_id"])
