@@ -93,7 +93,7 @@ class VersionedTable:
         rows = rows.select(*table.columns)
         if table.keys:
             rows = rows.select(*table.columns, F.lit("upsert").alias("_op"))
-            inserted = table._write_changes(rows, 0)
+            inserted = table._write_changes(rows, 0, count=initial is not None)
         else:
             inserted = table._write_snapshot(rows, 0)
         table._log(0, committed_at, operation, inserted, 0, 0)
@@ -160,7 +160,7 @@ class VersionedTable:
 
     # -- writing ------------------------------------------------------------
 
-    def _write_changes(self, rows: DataFrame, version: int | None = None) -> int:
+    def _write_changes(self, rows: DataFrame, version: int | None = None, count: bool = True) -> int:
         """Write change rows (with ``_op`` and, when ``version`` is None, a
         ``_version`` column), replacing the partitions of the versions
         written. Returns the number of rows written."""
@@ -173,7 +173,7 @@ class VersionedTable:
             "_version", *self.keys).write.mode(
             "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
             self.changes_path)
-        return self._count_written(version)
+        return self._count_written(version) if count else 0
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> int:
         rows.select(*self.columns).withColumn("_version", F.lit(version).cast("bigint")).write.mode(
@@ -381,7 +381,7 @@ class VersionedTable:
             F.lit("MERGE").alias("operation"), "rows_inserted", "rows_updated",
             F.lit(0).cast("bigint").alias("rows_deleted"),
         ))
-        return int(deliveries.agg(F.max("_version")).first()[0] or base)
+        return int(rows.agg(F.max("_version")).first()[0] or base)
 
     def purge(self, retain_hours: float, now: _dt.datetime, allow_short_retention: bool = False) -> int:
         """Discard history older than the retention horizon while keeping the
