@@ -359,6 +359,28 @@ def pit_stop_summary(pit_stops: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def duration_ms(col) -> Column:
+    """'ss.mmm' or 'm:ss.mmm' duration text as milliseconds; NULL when the
+    text is not such a duration. Decimal arithmetic keeps it exact."""
+    c = F.col(col) if isinstance(col, str) else col
+    parts = F.split(c, ":")
+    minutes = F.when(F.size(parts) == 2, parts[0].try_cast("int")).when(F.size(parts) == 1, F.lit(0))
+    seconds = F.element_at(parts, -1).try_cast("decimal(9,3)")
+    valid = c.rlike(r"^([0-9]+:)?[0-9]{1,2}\.[0-9]{1,3}$")
+    return F.when(valid, (minutes * 60000 + seconds * 1000).cast("bigint"))
+
+
+def pit_stop_duration_check(pit_stops: DataFrame) -> DataFrame:
+    """Distinct pit stops whose duration text does not give their
+    milliseconds (or cannot be read), with the value the text gives."""
+    stops = pit_stops.dropDuplicates(["raceId", "driverId", "stop"])
+    parsed = stops.select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "duration",
+        "milliseconds", duration_ms("duration").alias("parsed_ms"),
+    )
+    return parsed.where(~F.col("parsed_ms").eqNullSafe(F.col("milliseconds").cast("bigint")))
+
+
 # ---------------------------------------------------------------------------
 # Reference checks
 # ---------------------------------------------------------------------------

@@ -169,6 +169,22 @@ WHERE ra.raceId IS NULL OR d.driverId IS NULL OR c.constructorId IS NULL
 """
 
 
+PIT_STOP_DURATION_CHECK_SQL = """
+WITH stops AS (SELECT DISTINCT raceId, driverId, stop, duration, milliseconds FROM pit_stops),
+parsed AS (
+    SELECT raceId AS race_id, driverId AS driver_id, stop, duration, milliseconds,
+           CASE WHEN regexp_full_match(duration, '([0-9]+:)?[0-9]{1,2}[.][0-9]{1,3}') THEN
+               CAST((CASE WHEN contains(duration, ':')
+                          THEN CAST(split_part(duration, ':', 1) AS INTEGER) ELSE 0 END) * 60000
+                    + CAST(CASE WHEN contains(duration, ':') THEN split_part(duration, ':', 2)
+                                ELSE duration END AS DECIMAL(9, 3)) * 1000 AS BIGINT)
+           END AS parsed_ms
+    FROM stops
+)
+SELECT * FROM parsed WHERE parsed_ms IS DISTINCT FROM CAST(milliseconds AS BIGINT)
+"""
+
+
 def _feed_columns(name: str) -> list[str]:
     schema = feeds.FEEDS_BY_NAME[name].schema
     cols = []
@@ -272,6 +288,10 @@ def championship_leader_after_race_report(spark: SparkSession, tables_dir: str)
     )
 
 
+def pit_stop_duration_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.pit_stop_duration_check(_t(spark, tables_dir, "pit_stops"))
+
+
 def results_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every results row's references; write failing rows with their
     reason to a quarantine table and passing rows to the processed results,

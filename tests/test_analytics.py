@@ -19,6 +19,7 @@ CASES = [
     (aq.season_points_progression_report, aq.SEASON_POINTS_PROGRESSION_SQL),
     (aq.championship_leader_after_race_report, aq.CHAMPIONSHIP_LEADER_AFTER_RACE_SQL),
     (aq.results_quarantine_report, aq.RESULTS_QUARANTINE_SQL),
+    (aq.pit_stop_duration_check_report, aq.PIT_STOP_DURATION_CHECK_SQL),
     (aq.raw_feed_repeats_report, aq.RAW_FEED_REPEATS_SQL),
     (aq.column_null_profile_report, aq.COLUMN_NULL_PROFILE_SQL),
 ]
@@ -89,3 +90,9 @@ def test_running_sum_matches_plain_window(spark):
     want = df.withColumn("run", F.sum("v").over(Window.partitionBy("k").orderBy("d", "i")))
     key = lambda r: (r["k"], r["d"], r["i"], r["v"], r["run"])
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+
+
+def test_duration_parsing(spark):
+    df = spark.createDataFrame([("22.100",), ("1:02.005",), ("9.5",), ("abc",), (None,), ("12:3.1",)], "d STRING")
+    got = [r[0] for r in df.select(analytics.duration_ms("d")).collect()]
+    assert got == [22100, 62005, 9500, None, None, 723100]
