@@ -555,8 +555,8 @@ def processed_from_tables(spark: SparkSession, tables_dir: str,
     tables (``<tables_dir>/<feed>.parquet``), without writing them.
 
     Results are what the incremental load leaves: per race, every row of its
-    latest delivery. The fixed dimensions carry the latest results delivery
-    date as their ``file_date``.
+    latest delivery. The dimensions come from no dated delivery here, so
+    their ``file_date`` lineage column is empty text.
     """
     raw_results = read_raw_table(spark, tables_dir, "results")
     return {
