@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.relational import count_if
+from strata.session import ensure_checkpoint_dir
 
 # ---------------------------------------------------------------------------
 # Clean inputs
@@ -173,6 +174,9 @@ def championship_leader_after_race(clean: DataFrame, races: DataFrame) -> DataFr
     leading total equals ``c``, found by an equi-join on (season, total)
     plus a range check, so no race is paired with every driver. A negative
     points value fails the job instead of giving a wrong leader.
+
+    The per-result progression feeds three branches, so it is computed once
+    and checkpointed to the shared folder rather than recomputed for each.
     """
     prog = season_points_progression(
         clean.withColumn(
@@ -183,6 +187,8 @@ def championship_leader_after_race(clean: DataFrame, races: DataFrame) -> DataFr
         ),
         races,
     )
+    ensure_checkpoint_dir(clean.sparkSession)
+    prog = prog.checkpoint(eager=True)
     # A race's position in its season, from one row per race with results.
     race_rows = prog.select("race_year", "race_id", "race_date").distinct()
     race_rows = race_rows.withColumn(
