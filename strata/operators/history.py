@@ -347,7 +347,7 @@ class VersionedTable:
         # Version numbers: one per delivery, from the (small) set of deliveries.
         deliveries = src.select(delivery_col).distinct().withColumn(
             "_version", F.row_number().over(Window.orderBy(delivery_col)) + F.lit(base)
-        ).withColumn("_day", F.to_date(when))
+        ).withColumns({"_day": F.to_date(when), "_committed_at": when.cast("timestamp")})
         dated = src.join(deliveries, delivery_col, "inner")
         existing = self.read().select(*self.keys, F.col(created_col).alias("_created_before"),
                                       F.lit(True).alias("_existed"))
@@ -363,19 +363,23 @@ class VersionedTable:
             F.lit("upsert").alias("_op"),
             "_version",
             is_new.alias("_is_new"),
+            "_committed_at",
         )
         rows = rows.select(
             *[F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.columns],
-            "_op", "_version", "_is_new",
+            "_op", "_version", "_is_new", "_committed_at",
         )
+        # Stage the change rows once; the change partitions and the audit
+        # rows are both written from the staged copy.
         staged = f"{self.root}/staging/deliveries-{base + 1}"
         rows.write.mode("overwrite").parquet(staged)
         rows = self.spark.read.parquet(staged)
-        self._write_changes(rows.drop("_is_new"))
+        self._write_changes(rows.drop("_is_new", "_committed_at"))
         log = rows.groupBy("_version").agg(
+            F.first("_committed_at").alias("committed_at"),
             F.count(F.when(F.col("_is_new"), 1)).alias("rows_inserted"),
             F.count(F.when(~F.col("_is_new"), 1)).alias("rows_updated"),
-        ).join(deliveries.select("_version", when.alias("committed_at")), "_version")
+        )
         self._log_frame(log.select(
             F.col("_version").alias("version"), "committed_at",
             F.lit("MERGE").alias("operation"), "rows_inserted", "rows_updated",
