@@ -260,3 +260,18 @@ def employment_length_values(accounts: DataFrame) -> DataFrame:
 
 def customers_aged(cleaned_customers: DataFrame, lo: int = 18, hi: int = 45) -> DataFrame:
     return cleaned_customers.where(F.col("age").between(lo, hi))
+
+
+def customer_key_collisions(cleaned_customers: DataFrame) -> DataFrame:
+    """Customer keys shared by different (member, age, state) combinations.
+
+    The key joins its parts with no separator, so 'M1' + 23 and 'M12' + 3
+    hash alike. One row per colliding key with the number of different
+    combinations behind it; the aggregation is partial, so a key held by
+    many rows costs no skew."""
+    parts = cleaned_customers.where(F.col("customer_key").isNotNull()).select(
+        "customer_key", "member_id", "age", "state"
+    ).distinct()
+    return parts.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("combinations")
+    ).where(F.col("combinations") > 1)

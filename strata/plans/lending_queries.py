@@ -103,6 +103,15 @@ FROM j GROUP BY sub_grade, term_months
 """
 
 
+CUSTOMER_KEY_COLLISIONS_SQL = """
+WITH parts AS (
+    SELECT DISTINCT sha256(mem_id || CAST(age AS VARCHAR) || state) AS customer_key, mem_id, age, state
+    FROM borrowers WHERE mem_id IS NOT NULL AND age IS NOT NULL AND state IS NOT NULL
+)
+SELECT customer_key, count(*) AS combinations FROM parts GROUP BY customer_key HAVING count(*) > 1
+"""
+
+
 def normalize_employment_length_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts = _t(spark, tables_dir, "loan_accounts")
     return accounts.select(
@@ -170,3 +179,7 @@ def customers_aged_18_to_45_report(spark: SparkSession, tables_dir: str) -> Data
     cleaned = lending.clean_customers(_t(spark, tables_dir, "borrowers"))
     catalog.replace_table_as(lending.customers_aged(cleaned), name)
     return spark.table(name)
+
+
+def customer_key_collisions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lending.customer_key_collisions(lending.clean_customers(_t(spark, tables_dir, "borrowers")))

@@ -18,6 +18,7 @@ CASES = [
     (lq.member_loan_portfolio_report, lq.MEMBER_LOAN_PORTFOLIO_SQL),
     (lq.loan_status_by_grade_report, lq.LOAN_STATUS_BY_GRADE_SQL),
     (lq.loan_rate_by_grade_term_report, lq.LOAN_RATE_BY_GRADE_TERM_SQL),
+    (lq.customer_key_collisions_report, lq.CUSTOMER_KEY_COLLISIONS_SQL),
 ]
 
 
@@ -103,3 +104,14 @@ def test_default_model_held_out(spark, small_dir):
     assert held > 0
     if res.held_out_positives >= 100 and res.held_out_negatives >= 100:
         assert res.held_out_auc >= 0.65
+
+
+def test_key_collision_found(spark):
+    # Two made-up members whose key parts run together into the same text.
+    cust = spark.createDataFrame(
+        [("C1", "M1", "A", "B", "yes", 23, "CA", "US"), ("C2", "M12", "A", "B", "no", 3, "CA", "US"),
+         ("C3", "M12", "A", "B", "no", 3, "CA", "US"), ("C4", "M5", "A", "B", "no", 40, "NY", "US")],
+        "cust_id STRING, mem_id STRING, fst_name STRING, lst_name STRING, prm_status STRING, age INT, "
+        "state STRING, country STRING")
+    rows = lending.customer_key_collisions(lending.clean_customers(cust)).collect()
+    assert [(r["customer_key"], r["combinations"]) for r in rows] == [(sha("M123CA"), 2)]
