@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.operators.changes import fail_on_duplicate_keys
 from strata.session import path_exists
 
 LOG_SCHEMA = (
@@ -254,7 +255,9 @@ class VersionedTable:
             self._log(version, committed_at, operation, n, 0, 0)
             return version
         old = self.read().withColumn("_in_old", F.lit(True)).alias("o")
-        new = new_state.select(*self.columns).withColumn("_in_new", F.lit(True)).alias("n")
+        new = fail_on_duplicate_keys(new_state.select(*self.columns), self.keys,
+                                     "the new state has two rows for one key")
+        new = new.withColumn("_in_new", F.lit(True)).alias("n")
         cond = None
         for k in self.keys:
             c = F.col(f"o.{k}") == F.col(f"n.{k}")
@@ -304,7 +307,9 @@ class VersionedTable:
         already present is an error."""
         version = self._next_version()
         present = self.read().select(*self.keys).withColumn("_present", F.lit(True))
-        checked = rows.select(*self.columns).join(present, self.keys, "left").withColumn(
+        unique = fail_on_duplicate_keys(rows.select(*self.columns), self.keys,
+                                        "two inserted rows share one key")
+        checked = unique.join(present, self.keys, "left").withColumn(
             self.keys[0],
             F.when(F.col("_present").isNotNull(),
                    F.raise_error(F.lit("insert would duplicate an existing key")))

@@ -131,3 +131,16 @@ def test_adopt_races(spark, tiny_dir):
     got = dh.adopt_races_as_versioned_report(spark, tiny_dir)
     want = racing.processed_races(spark.read.parquet(f"{tiny_dir}/races.parquet"))
     assert rows_of(got.drop("ingestion_date")) == rows_of(want.drop("ingestion_date"))
+
+
+def test_commit_rejects_duplicate_keys(spark, scratch):
+    table = VersionedTable.create(spark, f"{scratch}/dups", "id BIGINT, v STRING", ["id"])
+    with pytest.raises(Exception):
+        table.commit_state(spark.createDataFrame([(1, "a"), (1, "b")], "id BIGINT, v STRING"))
+    with pytest.raises(Exception):
+        table.insert_rows(spark.createDataFrame([(2, "a"), (2, "b")], "id BIGINT, v STRING"))
+    table.commit_state(spark.createDataFrame([(1, "a"), (2, None)], "id BIGINT, v STRING"))
+    table.commit_state(spark.createDataFrame([(2, None), (3, "c")], "id BIGINT, v STRING"))
+    last = table.history().first()
+    assert (last["rows_inserted"], last["rows_updated"], last["rows_deleted"]) == (1, 0, 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(2, None), (3, "c")]
