@@ -92,3 +92,23 @@ def test_results_load_in_any_batch_order_keeps_latest_delivery(spark, rows, rnd)
     got = sorted((r["result_id"], r["race_id"], r["points"], r["file_date"])
                  for r in racing.read_processed_results(spark, out).collect())
     assert got == want
+
+
+keyed_rows = st.lists(st.tuples(st.integers(1, 8), st.sampled_from(["a", "b", None])), max_size=8,
+                      unique_by=lambda r: r[0])
+
+
+@SLOW
+@given(keyed_rows, keyed_rows)
+def test_merge_upsert_matches_dictionary_model(spark, target_rows, source_rows):
+    from strata.operators import changes
+    created, today = dt.date(2020, 1, 1), dt.date(2021, 6, 1)
+    target = spark.createDataFrame([(k, v, created, None) for k, v in target_rows],
+                                   "id BIGINT, v STRING, createdDate DATE, updatedDate DATE")
+    source = spark.createDataFrame(source_rows, "id BIGINT, v STRING")
+    got = {r["id"]: (r["v"], r["createdDate"], r["updatedDate"])
+           for r in changes.merge_upsert(target, source, ["id"], ["v"], F.lit(today)).collect()}
+    model = {k: (v, created, None) for k, v in target_rows}
+    for k, v in source_rows:
+        model[k] = (v, created, today) if k in model else (v, today, None)
+    assert got == model
