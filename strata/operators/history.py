@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 
 from strata.operators.changes import fail_on_duplicate_keys
 from strata.session import path_exists
+from strata.sources.sinks import write_parallelism
 
 LOG_SCHEMA = (
     "version BIGINT, committed_at TIMESTAMP, operation STRING, rows_inserted BIGINT, "
@@ -171,7 +172,7 @@ class VersionedTable:
         # tasks, and each task holds a contiguous run of versions, so few
         # small files are written per version.
         rows.select(*self.columns, "_op", "_version").repartitionByRange(
-            "_version", *self.keys).write.mode(
+            write_parallelism(rows), "_version", *self.keys).write.mode(
             "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
             self.changes_path)
         return self._count_written(version) if count else 0

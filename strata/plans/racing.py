@@ -393,6 +393,9 @@ def apply_results_deliveries(spark: SparkSession, deliveries: DataFrame, out: st
     replaying everything, changes nothing. Only the partitions of the races
     written are replaced (dynamic partition overwrite, one job).
     """
+    # Cluster by race once, over the write's parallelism: the window below
+    # and the partitioned write both reuse this partitioning.
+    deliveries = deliveries.repartition(sinks.write_parallelism(deliveries), "raceId")
     batch = latest_delivery_rows(processed_results(deliveries, data_source, now))
     if path_exists(spark, out):
         # Stored delivery dates of the batch's races only: the semi-join on
@@ -413,8 +416,8 @@ def apply_results_deliveries(spark: SparkSession, deliveries: DataFrame, out: st
             .where(F.col("_stored_date").isNull() | (F.col("file_date") >= F.col("_stored_date")))
             .drop("_stored_date")
         )
-    # The window above already clusters rows by race, so each race is
-    # written by one task without another shuffle.
+    # Rows are already clustered by race, so each race is written by one
+    # task without another shuffle.
     sinks.replace_partitions(batch, out, ["race_id"], clustered=True)
 
 

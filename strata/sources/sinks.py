@@ -7,6 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def write_parallelism(df: DataFrame) -> int:
+    """Tasks for a partitioned write: the cluster's parallelism.
+
+    A write that creates many partition folders is bound by per-file work,
+    not data volume, so its tasks must not be coalesced away by adaptive
+    execution just because the rows are few; an explicit partition count
+    is kept as given."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
+def cluster_for_write(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Hash-cluster rows on the partition columns over ``write_parallelism``
+    tasks: each partition value is written by one task as one file."""
+    return df.repartition(write_parallelism(df), *cols)
+
+
 def write_overwrite(df: DataFrame, path: str) -> None:
     """Replace the whole dataset."""
     df.write.mode("overwrite").parquet(path)
@@ -26,7 +42,7 @@ def write_partitioned_overwrite(df: DataFrame, path: str, cols: Sequence[str]) -
     """One folder per partition value; every earlier partition is removed,
     including values absent from ``df``."""
     (
-        df.repartition(*cols)
+        cluster_for_write(df, cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
@@ -36,7 +52,7 @@ def write_partitioned_overwrite(df: DataFrame, path: str, cols: Sequence[str]) -
 
 def write_partitioned_append(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     """Add files under the partition folders, replacing nothing."""
-    df.repartition(*cols).write.mode("append").partitionBy(*cols).parquet(path)
+    cluster_for_write(df, cols).write.mode("append").partitionBy(*cols).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, cols: Sequence[str], clustered: bool = False) -> None:
@@ -46,11 +62,11 @@ def replace_partitions(df: DataFrame, path: str, cols: Sequence[str], clustered:
 
     Rows are clustered on the partition columns first so each partition is
     written by one task as one file; pass ``clustered=True`` when ``df`` is
-    already hash-partitioned by them (for example by a window over them)
-    to skip that shuffle.
+    already hash-partitioned by them over ``write_parallelism`` tasks to
+    skip that shuffle.
     """
     (
-        (df if clustered else df.repartition(*cols))
+        (df if clustered else cluster_for_write(df, cols))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
