@@ -55,6 +55,8 @@ class VersionedTable:
         self.keys = list(keys) if keys else []
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
+        # Latest version this object has committed (one writer at a time).
+        self._latest: int | None = None
 
     # -- layout -------------------------------------------------------------
 
@@ -95,7 +97,7 @@ class VersionedTable:
         rows = rows.select(*table.columns)
         if table.keys:
             rows = rows.select(*table.columns, F.lit("upsert").alias("_op"))
-            inserted = table._write_changes(rows, 0, count=initial is not None)
+            inserted = table._write_changes(rows, 0) if initial is not None else 0
         else:
             inserted = table._write_snapshot(rows, 0)
         table._log(0, committed_at, operation, inserted, 0, 0)
@@ -138,6 +140,8 @@ class VersionedTable:
             "version", "committed_at").collect()
 
     def latest_version(self) -> int:
+        if self._latest is not None:
+            return self._latest
         v = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).agg(F.max("version")).first()[0]
         if v is None:
             raise VersionError(f"no versions recorded at {self.root}")
@@ -154,6 +158,7 @@ class VersionedTable:
         self.spark.createDataFrame(
             [(version, when, operation, inserted, updated, deleted)], LOG_SCHEMA
         ).write.mode("append").parquet(self.log_path)
+        self._latest = version
 
     def _log_frame(self, rows: DataFrame) -> None:
         rows.select(*[F.col(c) for c in ("version", "committed_at", "operation", "rows_inserted",
@@ -191,7 +196,10 @@ class VersionedTable:
     def _changes(self) -> DataFrame:
         extra = ", _op STRING" if self.keys else ""
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        return self.spark.read.schema(f"{ddl}{extra}, _version BIGINT").parquet(self.changes_path)
+        schema = f"{ddl}{extra}, _version BIGINT"
+        if not path_exists(self.spark, self.changes_path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.changes_path)
 
     # -- reading ------------------------------------------------------------
 
@@ -391,7 +399,9 @@ class VersionedTable:
             F.lit("MERGE").alias("operation"), "rows_inserted", "rows_updated",
             F.lit(0).cast("bigint").alias("rows_deleted"),
         ))
-        return int(rows.agg(F.max("_version")).first()[0] or base)
+        last = rows.agg(F.max("_version")).first()[0]
+        self._latest = int(last) if last is not None else base
+        return self._latest
 
     def purge(self, retain_hours: float, now: _dt.datetime, allow_short_retention: bool = False) -> int:
         """Discard history older than the retention horizon while keeping the
