@@ -135,10 +135,6 @@ class VersionedTable:
         """One row per version, newest first."""
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy(F.col("version").desc())
 
-    def _log_rows(self) -> list:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select(
-            "version", "committed_at").collect()
-
     def latest_version(self) -> int:
         if self._latest is not None:
             return self._latest
@@ -204,8 +200,11 @@ class VersionedTable:
     # -- reading ------------------------------------------------------------
 
     def check_version(self, version: int) -> None:
-        versions = {r["version"] for r in self._log_rows()}
-        if version not in versions:
+        recorded = (
+            self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            .where(F.col("version") == F.lit(version)).limit(1).count()
+        )
+        if not recorded:
             raise VersionError(f"version {version} does not exist")
         if version < self.oldest_readable():
             raise VersionError(f"version {version} was purged and can no longer be read")

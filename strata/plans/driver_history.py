@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import delivery_midnight, parse_iso_date
 from strata.layout import Layout
-from strata.operators import changes
+from strata.operators import catalog, changes
 from strata.operators.history import VersionedTable
 from strata.plans import racing
 from strata.session import new_database_name
-from strata.operators import catalog
 from strata.sources import sinks
 from strata.sources.readers import read_raw_table
 
