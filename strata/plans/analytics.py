@@ -118,22 +118,32 @@ def running_sum(df: DataFrame, partition: list[str], order: list[str], value: st
     block first (a small table), the blocks' running totals give each
     block's offset, and the final window is keyed by (partition, block).
     """
+    return _running(df, partition, order, value, block, name, "sum")
+
+
+def running_max(df: DataFrame, partition: list[str], order: list[str], value: str,
+                block: Column, name: str) -> DataFrame:
+    """Running maximum, split into blocks like :func:`running_sum`."""
+    return _running(df, partition, order, value, block, name, "max")
+
+
+def _running(df: DataFrame, partition: list[str], order: list[str], value: str,
+             block: Column, name: str, how: str) -> DataFrame:
+    agg = F.sum if how == "sum" else F.max
     keyed = df.withColumn("_block", block)
-    block_totals = keyed.groupBy(*partition, "_block").agg(F.sum(value).alias("_block_sum"))
-    offsets = block_totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_block_sum").over(
-                Window.partitionBy(*partition).orderBy("_block")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0.0),
-        ),
-    ).drop("_block_sum")
-    within = Window.partitionBy(*partition, "_block").orderBy(*order)
+    block_totals = keyed.groupBy(*partition, "_block").agg(agg(value).alias("_block_value"))
+    before = agg("_block_value").over(
+        Window.partitionBy(*partition).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = block_totals.withColumn("_offset", before).drop("_block_value")
+    within = agg(value).over(Window.partitionBy(*partition, "_block").orderBy(*order))
+    if how == "sum":
+        combined = F.coalesce(F.col("_offset"), F.lit(0.0)) + within
+    else:
+        combined = F.greatest(F.col("_offset"), within)
     return (
         keyed.join(offsets, [*partition, "_block"], "inner")
-        .withColumn(name, F.col("_offset") + F.sum(value).over(within))
+        .withColumn(name, combined)
         .drop("_block", "_offset")
     )
 
@@ -167,16 +177,22 @@ def championship_leader_after_race(clean: DataFrame, races: DataFrame) -> DataFr
     """Driver(s) with the most season points after each race.
 
     A driver's total only changes when they race, and points are never
-    negative, so after race R the leading total is the running maximum of
-    all totals reached up to R. That is computed over one row per race,
-    not per driver. A driver with total ``c`` reached at race k and kept
-    until their next race leads exactly at the races in that span whose
-    leading total equals ``c``, found by an equi-join on (season, total)
-    plus a range check, so no race is paired with every driver. A negative
-    points value fails the job instead of giving a wrong leader.
-
-    The per-result progression feeds three branches, so it is computed once
-    and checkpointed to the shared folder rather than recomputed for each.
+    negative, so totals never fall. After race R the leading total M(R) is
+    therefore the running maximum of the best total reached in each race
+    up to R, and a driver leads after R exactly when they first reached a
+    total equal to M(R) at a race no later than R. So the job needs:
+
+    * each (season, driver, total) with the race where it was first
+      reached - a partial aggregate, one row per distinct total;
+    * the best total per race and its running maximum through the season,
+      computed in month blocks over one row per race;
+    * one equi-join on (season, total) with an order check.
+
+    A driver matches each race at most once, no window holds a driver's or
+    a season's rows, and no race is paired with every driver. A negative
+    points value fails the job instead of giving a wrong leader. The
+    per-result progression feeds two aggregates, so it is checkpointed to
+    the shared folder once rather than recomputed.
     """
     prog = season_points_progression(
         clean.withColumn(
@@ -189,43 +205,26 @@ def championship_leader_after_race(clean: DataFrame, races: DataFrame) -> DataFr
     )
     ensure_checkpoint_dir(clean.sparkSession)
     prog = prog.checkpoint(eager=True)
-    # A race's position in its season, from one row per race with results.
-    race_rows = prog.select("race_year", "race_id", "race_date").distinct()
-    race_rows = race_rows.withColumn(
-        "race_index",
-        F.row_number().over(Window.partitionBy("race_year").orderBy("race_date", "race_id")),
-    )
-    # Highest total reached by a driver in each race, then the running max.
-    per_race = prog.groupBy("race_id").agg(F.max("cumulative_points").alias("race_best"))
-    leading = race_rows.join(per_race, "race_id").withColumn(
-        "leader_points",
-        F.max("race_best").over(
-            Window.partitionBy("race_year").orderBy("race_index")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    # Each driver's span of races during which their total stays the same.
-    spans = prog.select("race_year", "race_id", "driver_id", "cumulative_points").join(
-        race_rows.select("race_id", "race_index"), "race_id"
+    race_order = F.struct("race_date", "race_id")
+    reached = prog.groupBy("race_year", "driver_id", F.col("cumulative_points").alias("total")).agg(
+        F.min(race_order).alias("reached_at")
     )
-    spans = spans.groupBy("race_year", "driver_id", "race_index").agg(
-        F.max("cumulative_points").alias("total")
-    ).withColumn(
-        "until_index",
-        F.lead("race_index").over(Window.partitionBy("race_year", "driver_id").orderBy("race_index")),
+    per_race = prog.groupBy("race_year", "race_id", "race_date").agg(
+        F.max("cumulative_points").alias("race_best")
     )
-    matched = spans.alias("s").join(
+    leading = running_max(per_race, ["race_year"], ["race_date", "race_id"], "race_best",
+                          F.month("race_date"), "leader_points")
+    matched = reached.alias("d").join(
         leading.alias("l"),
-        (F.col("s.race_year") == F.col("l.race_year"))
-        & (F.col("s.total") == F.col("l.leader_points"))
-        & (F.col("l.race_index") >= F.col("s.race_index"))
-        & (F.col("s.until_index").isNull() | (F.col("l.race_index") < F.col("s.until_index"))),
+        (F.col("d.race_year") == F.col("l.race_year"))
+        & (F.col("d.total") == F.col("l.leader_points"))
+        & (F.col("d.reached_at") <= F.struct(F.col("l.race_date"), F.col("l.race_id"))),
         "inner",
     )
     return matched.select(
         F.col("l.race_year").alias("race_year"),
         F.col("l.race_id").alias("race_id"),
-        F.col("s.driver_id").alias("driver_id"),
+        F.col("d.driver_id").alias("driver_id"),
         F.col("l.leader_points").alias("leader_points"),
     )
 

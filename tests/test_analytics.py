@@ -96,3 +96,14 @@ def test_duration_parsing(spark):
     df = spark.createDataFrame([("22.100",), ("1:02.005",), ("9.5",), ("abc",), (None,), ("12:3.1",)], "d STRING")
     got = [r[0] for r in df.select(analytics.duration_ms("d")).collect()]
     assert got == [22100, 62005, 9500, None, None, 723100]
+
+
+def test_running_max_matches_plain_window(spark):
+    from pyspark.sql import Window
+    rows = [("s", d, i, float((i * 7) % 5)) for i, d in enumerate(
+        ["2020-01-05", "2020-02-01", "2020-02-09", "2020-05-01", "2020-05-20", "2020-11-01"] * 3)]
+    df = spark.createDataFrame(rows, "k STRING, d STRING, i INT, v DOUBLE").withColumn("d", F.to_date("d"))
+    got = analytics.running_max(df, ["k"], ["d", "i"], "v", F.month("d"), "run")
+    want = df.withColumn("run", F.max("v").over(Window.partitionBy("k").orderBy("d", "i")))
+    key = lambda r: (r["k"], r["d"], r["i"], r["v"], r["run"])
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
