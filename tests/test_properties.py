@@ -15,6 +15,7 @@ from strata.plans import racing
 DATES = ["2021-01-03", "2021-01-10", "2021-01-17", "2021-01-24"]
 SLOW = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
+# Made-up driver updates: keys, delivery dates, valid and invalid birth dates, names.
 update_rows = st.lists(
     st.tuples(st.integers(1, 6), st.sampled_from(DATES), st.sampled_from(["1990-01-01", "bad", None]),
               st.sampled_from(["Ann", "ANN", None])),

@@ -30,6 +30,7 @@ def test_csv_header_skips_first_line_of_every_file(spark, scratch):
 
 
 def test_json_lines_nested_and_multiline(spark, scratch):
+    # Made-up drivers: one with no surname, one with a leading space in it.
     lines = [{"driverId": 1, "driverRef": "a", "name": {"forename": "Ann", "surname": None}},
              {"driverId": 2, "driverRef": "b", "name": {"forename": "Bo", "surname": " Lee"}}]
     _write(f"{scratch}/drivers/d.json", "\n".join(json.dumps(x) for x in lines))

@@ -70,7 +70,7 @@ def test_join_drops_orphans_and_multiplies_duplicates(spark):
         "race_id BIGINT, race_year INT, name STRING, circuit_id BIGINT, race_timestamp TIMESTAMP",
     )
     circuits = spark.createDataFrame([(5, "Town")], "circuit_id BIGINT, location STRING")
-    # Driver 10 is delivered twice; driver 11 is unknown.
+    # Made-up driver rows: driver 10 is delivered twice; driver 11 is unknown.
     drivers = spark.createDataFrame(
         [(10, "Ann Lee", 7, "X"), (10, "Ann Lee", 7, "X")],
         "driver_id BIGINT, name STRING, number INT, nationality STRING",
