@@ -239,10 +239,32 @@ def _standings(race_results_df: DataFrame, keys: Sequence[str], wins_order: str)
     )
     wins = F.col("wins").asc() if wins_order == "asc" else F.col("wins").desc()
     order: list[Column] = [F.col("total_points").desc_nulls_last(), wins]
-    ranked = totals.withColumn("rank", F.rank().over(Window.partitionBy("race_year").orderBy(*order)))
+    ranked = rank_by_key_counts(totals, "race_year", ["total_points", "wins"], order)
     return ranked.select(*keys, "total_points", "wins", "rank")
 
 
+def rank_by_key_counts(df: DataFrame, partition: str, order_cols: Sequence[str],
+                       order: Sequence[Column]) -> DataFrame:
+    """``rank()`` within ``partition`` by ``order`` (ties share a rank, the
+    next rank skips), without holding a partition's rows in one task.
+
+    Rows are counted per distinct order key; a key's rank is one plus the
+    rows of strictly better keys, from a window over that small table of
+    keys (its size is bounded by the distinct points and wins values of a
+    season, not by the number of drivers). The rank is joined back on the
+    key, NULL keys matching NULL keys.
+    """
+    counts = df.groupBy(partition, *order_cols).agg(F.count(F.lit(1)).alias("_n"))
+    better = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.withColumn(
+        "rank", (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).cast("int")
+    ).drop("_n")
+    cond = F.col(f"r.{partition}") == F.col(f"k.{partition}")
+    for c in order_cols:
+        cond = cond & F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}"))
+    return df.alias("r").join(ranks.alias("k"), cond, "inner").select("r.*", "k.rank")
+
+
 def driver_standings(race_results_df: DataFrame, wins_order: str = "asc") -> DataFrame:
     """Points, wins and rank per season, driver name, nationality and team.
 
@@ -253,8 +275,9 @@ def driver_standings(race_results_df: DataFrame, wins_order: str = "asc") -> Dat
     row per team.
 
     The aggregate is partial on the map side, so a driver holding a large
-    share of results costs no skew; the rank then shuffles one row per
-    driver and team.
+    share of results costs no skew; the rank is computed over the distinct
+    (points, wins) keys of each season and joined back, so no season's
+    drivers are sorted in one task.
     """
     return _standings(
         race_results_df, ["race_year", "driver_name", "driver_nationality", "team"], wins_order

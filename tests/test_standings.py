@@ -97,3 +97,15 @@ def test_circuits_with_season_races(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same(rq.circuits_with_season_races_report(spark, tables), tables,
                 rq.CIRCUITS_WITH_SEASON_RACES_SQL)
+
+
+def test_rank_by_key_counts_equals_window_rank(spark):
+    from pyspark.sql import Window
+    rows = [(y, i, p, w) for y in (2019, 2020) for i, (p, w) in enumerate(
+        [(10.0, 1), (10.0, 0), (10.0, 0), (None, 0), (None, 2), (3.5, 0), (0.0, 0), (-0.0, 1), (25.0, 3)])]
+    df = spark.createDataFrame(rows, "race_year INT, id INT, total_points DOUBLE, wins BIGINT")
+    order = [F.col("total_points").desc_nulls_last(), F.col("wins").asc()]
+    got = racing.rank_by_key_counts(df, "race_year", ["total_points", "wins"], order)
+    want = df.withColumn("rank", F.rank().over(Window.partitionBy("race_year").orderBy(*order)))
+    key = lambda r: (r["race_year"], r["id"], r["rank"])
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
