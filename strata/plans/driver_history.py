@@ -125,6 +125,28 @@ DRIVERS_AS_OF_VERSION_SQL = _merged_sql(
     "LIMIT (SELECT count(DISTINCT file_date) // 2 FROM driver_updates)))"
 )
 
+# The default moment read by time travel: mid-2023, after that day's midnight commit.
+DEFAULT_AS_OF = _dt.datetime(2023, 6, 30, 12, 0, 0)
+DRIVERS_AS_OF_TIME_SQL = _merged_sql(f"file_date <= '{DEFAULT_AS_OF:%Y-%m-%d}'")
+
+# Every version with its operation and counts (commit times are left to tests,
+# as they depend on the session time zone).
+DRIVER_TABLE_HISTORY_COUNTS_SQL = """
+WITH src AS (SELECT DISTINCT driverId, file_date FROM driver_updates),
+firsts AS (SELECT driverId, min(file_date) AS first_date FROM src GROUP BY driverId),
+versions AS (
+    SELECT file_date, CAST(row_number() OVER (ORDER BY file_date) AS BIGINT) AS version
+    FROM (SELECT DISTINCT file_date FROM src)
+)
+SELECT v.version, 'MERGE' AS operation,
+       count(CASE WHEN s.file_date = f.first_date THEN 1 END) AS rows_inserted,
+       count(CASE WHEN s.file_date > f.first_date THEN 1 END) AS rows_updated,
+       CAST(0 AS BIGINT) AS rows_deleted
+FROM src s JOIN firsts f USING (driverId) JOIN versions v USING (file_date)
+GROUP BY v.version
+UNION ALL SELECT 0, 'CREATE', 0, 0, 0
+"""
+
 INSERT_MISSING_DRIVERS_SQL = f"""
 WITH target AS ({_merged_sql(f"file_date < '{DEFAULT_CUTOFF}'")}),
 src AS (
@@ -221,7 +243,7 @@ def drivers_as_of_time_report(spark: SparkSession, tables_dir: str,
                               ts: _dt.datetime | None = None) -> DataFrame:
     """The driver table as it stood at ``ts`` (by default mid-2023)."""
     table = _history(spark, tables_dir, "drivers_as_of_time")
-    return table.read_at(ts or _dt.datetime(2023, 6, 30, 12, 0, 0))
+    return table.read_at(ts or DEFAULT_AS_OF)
 
 
 def driver_table_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     (dh.merge_driver_updates_report, dh.MERGE_DRIVER_UPDATES_SQL),
     (dh.current_drivers_report, dh.CURRENT_DRIVERS_SQL),
     (dh.drivers_as_of_version_report, dh.DRIVERS_AS_OF_VERSION_SQL),
+    (dh.drivers_as_of_time_report, dh.DRIVERS_AS_OF_TIME_SQL),
     (dh.restore_deleted_drivers_report, dh.RESTORE_DELETED_DRIVERS_SQL),
     (dh.insert_missing_drivers_report, dh.INSERT_MISSING_DRIVERS_SQL),
     (dh.rescore_points_report, dh.RESCORE_POINTS_SQL),
@@ -144,3 +145,13 @@ def test_commit_rejects_duplicate_keys(spark, scratch):
     last = table.history().first()
     assert (last["rows_inserted"], last["rows_updated"], last["rows_deleted"]) == (1, 0, 1)
     assert sorted(tuple(r) for r in table.read().collect()) == [(2, None), (3, "c")]
+
+
+def test_history_matches_sql(spark, odd_dir):
+    hist = dh.driver_table_history_report(spark, odd_dir)
+    assert_same(hist.drop("committed_at"), odd_dir, dh.DRIVER_TABLE_HISTORY_COUNTS_SQL)
+    times = {r["version"]: r["committed_at"] for r in hist.collect()}
+    dates = sorted({r[0] for r in spark.read.parquet(f"{odd_dir}/driver_updates.parquet")
+                    .select("file_date").distinct().collect()})
+    assert times[0] == dt.datetime(2020, 1, 1)
+    assert [times[v + 1] for v in range(len(dates))] == [dt.datetime.fromisoformat(d) for d in dates]
