@@ -158,6 +158,26 @@ def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     return listing.where(~F.col("isTemporary"))
 
 
+def list_databases(spark: SparkSession) -> DataFrame:
+    return spark.sql("SHOW DATABASES")
+
+
+def use_database(spark: SparkSession, name: str) -> str:
+    """Make ``name`` the current database and report it."""
+    spark.sql(f"USE {_q(name)}")
+    return current_database(spark)
+
+
+def current_database(spark: SparkSession) -> str:
+    return spark.catalog.currentDatabase()
+
+
+def describe_database(spark: SparkSession, name: str) -> dict[str, str]:
+    """A database's name, location and other properties."""
+    rows = spark.sql(f"DESCRIBE DATABASE EXTENDED {_q(name)}").collect()
+    return {r[0]: r[1] for r in rows}
+
+
 def table_details(spark: SparkSession, name: str) -> dict[str, str]:
     """Provider, location and type (MANAGED or EXTERNAL) of a table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_q(name)}").collect()

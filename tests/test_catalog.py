@@ -67,3 +67,16 @@ def test_describe_tables(spark, tiny_dir):
     kinds = {r["table_name"]: r["table_type"] for r in d.select("table_name", "table_type").distinct().collect()}
     assert kinds == {"race_results": "MANAGED", "driver_standings": "EXTERNAL", "results": "MANAGED"}
     assert d.where(F.col("is_partition")).select("column_name").distinct().collect()[0][0] == "race_id"
+
+
+def test_databases_listed_described_and_used(spark, scratch):
+    catalog.create_database(spark, "layer_check", f"{scratch}/layer")
+    names = [r[0] for r in catalog.list_databases(spark).collect()]
+    assert "layer_check" in names
+    info = catalog.describe_database(spark, "layer_check")
+    assert info.get("Location", "").endswith("/layer")
+    before = catalog.current_database(spark)
+    try:
+        assert catalog.use_database(spark, "layer_check") == "layer_check"
+    finally:
+        catalog.use_database(spark, before)
