@@ -314,11 +314,13 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def lap_time_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:
+def lap_time_quantiles(lap_times: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile lap time of every race.
 
     The quantile sketch merges partial summaries, so no race's laps are
-    gathered in one place; the rank error is at most lap_count/accuracy.
+    gathered in one place; the rank error is at most lap_count/accuracy,
+    0.1% of a race's laps at the default (smaller sketches than Spark's
+    default of 10000, and well inside a 1% tolerance).
     """
     laps = distinct_laps(lap_times)
     q = F.percentile_approx("milliseconds", [0.5, 0.9], accuracy)
