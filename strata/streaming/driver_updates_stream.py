@@ -21,10 +21,11 @@ COLUMNS = ["driverId", "dob", "forename", "surname", "file_date"]
 CHECKPOINT = "driver_updates_merge"
 
 
-def update_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.readStream.schema(f"{feeds.DRIVER_UPDATES_SCHEMA}, file_date STRING").json(
-        f"{layout.raw}/{feeds.DRIVER_UPDATES.location}"
-    )
+def update_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(f"{feeds.DRIVER_UPDATES_SCHEMA}, file_date STRING")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(f"{layout.raw}/{feeds.DRIVER_UPDATES.location}")
 
 
 def latest_per_driver(updates: DataFrame) -> DataFrame:
@@ -36,10 +37,11 @@ def latest_per_driver(updates: DataFrame) -> DataFrame:
     return best.select("driverId", "r.dob", "r.forename", "r.surname", "r.file_date")
 
 
-def start_driver_merge(spark: SparkSession, layout: Layout) -> StreamingQuery:
+def start_driver_merge(spark: SparkSession, layout: Layout,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     out = layout.processed_path("drivers_current")
     return (
-        latest_per_driver(update_stream(spark, layout)).writeStream.outputMode("update")
+        latest_per_driver(update_stream(spark, layout, max_files_per_trigger)).writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: upsert_log.write_batch(df, batch_id, out))
         .option("checkpointLocation", layout.checkpoint_path(CHECKPOINT))
         .trigger(availableNow=True)

@@ -50,16 +50,18 @@ def advance_car(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     })
 
 
-def lap_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.readStream.schema(feeds.LAP_TIMES_SCHEMA).option("header", "true").csv(
-        f"{layout.raw}/{feeds.LAP_TIMES.location}"
-    )
+def lap_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(feeds.LAP_TIMES_SCHEMA).option("header", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(f"{layout.raw}/{feeds.LAP_TIMES.location}")
 
 
-def start_lap_positions(spark: SparkSession, layout: Layout) -> StreamingQuery:
+def start_lap_positions(spark: SparkSession, layout: Layout,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     out = layout.presentation_path("live_positions")
     positions = (
-        lap_stream(spark, layout)
+        lap_stream(spark, layout, max_files_per_trigger)
         .withColumnRenamed("raceId", "race_id").withColumnRenamed("driverId", "driver_id")
         .groupBy("race_id", "driver_id")
         .applyInPandasWithState(advance_car, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
