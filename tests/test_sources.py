@@ -95,3 +95,16 @@ def test_layout_paths():
     lake = Layout.under("s3a://bucket/lake/")
     assert lake.processed_path("results") == "s3a://bucket/lake/processed/results"
     assert lake.checkpoint_path("x") == "s3a://bucket/lake/checkpoints/x"
+
+
+def test_partitioned_writes_keep_their_task_count(spark, scratch):
+    # Few rows but many partition values: adaptive execution would coalesce
+    # a plain shuffle into one task and write every folder from it.
+    df = spark.range(400).select((F.col("id") % 200).alias("race_id"), F.col("id").alias("v"))
+    clustered = sinks.cluster_for_write(df, ["race_id"])
+    clustered.write.format("noop").mode("overwrite").save()
+    plan = clustered._jdf.queryExecution().executedPlan().toString()
+    assert clustered.rdd.getNumPartitions() == sinks.write_parallelism(df)
+    assert "coalesced" not in plan.lower()
+    sinks.replace_partitions(df, f"{scratch}/many", ["race_id"])
+    assert spark.read.parquet(f"{scratch}/many").select("race_id").distinct().count() == 200
