@@ -65,7 +65,7 @@ def draw_shards(quotas: np.ndarray, shard_slots: int, seed: int) -> np.ndarray:
             new = np.minimum(random.multinomial(missing, left / left.sum()), left)
             counts, left = counts + new, left - new
         shards.append(counts)
-    return np.array(shards).reshape(-1, len(quotas))
+    return np.array(shards, np.int64).reshape(len(shards), len(quotas))
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,7 @@ MAGIC = b"IDHUFF1\n"
 BLOCK = 1024
 SEGMENT_IDS = 1 << 21
 FILE_IDS = 1 << 27
+NO_DOC_ID = -(1 << 63)
 
 _HEADER = struct.Struct("<QII")
 _SEGMENT = struct.Struct("<QQQ")
@@ -53,7 +54,7 @@ class _Writer:
     def _write_segment(self) -> None:
         ids = np.frombuffer(b"".join(x for _, x in self._waiting), "<u4")
         data, offsets = self._codebook.encode(ids, BLOCK)
-        doc_ids = np.array([d for d, _ in self._waiting], "<i8")
+        doc_ids = np.array([NO_DOC_ID if d is None else d for d, _ in self._waiting], "<i8")
         lengths = np.array([len(x) // 4 for _, x in self._waiting], "<u8")
         self._stream.write(_SEGMENT.pack(len(doc_ids), len(ids), len(data)))
         for part in (doc_ids.tobytes(), lengths.tobytes(), offsets.astype("<u8").tobytes(), data):
@@ -127,7 +128,7 @@ def _count_ids(encoded: DataFrame) -> Codebook:
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Writes every row of ``docs`` (doc_id, text) and returns the files: path, start, documents, ids.
 
-    Each whole text is encoded and ``end_id`` appended; a null text counts as empty. Rows that repeat a doc_id are kept,
+    Each whole text is encoded and ``end_id`` appended; a null text counts as empty. Rows without a doc_id come first. Rows that repeat a doc_id are kept,
     in the order of their texts. ``folder`` is a URI, by default a new folder in the shared storage. An
     empty table writes no file."""
     spark = docs.sparkSession
@@ -178,7 +179,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         data = pa.LargeBinaryArray.from_buffers(
                             pa.large_binary(), len(doc_ids), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(doc_ids), pa.array(starts), pa.array(lengths), data.cast(pa.binary())],
+                            [pa.array(doc_ids, mask=doc_ids == NO_DOC_ID), pa.array(starts), pa.array(lengths), data.cast(pa.binary())],
                             ["doc_id", "start", "n_tokens", "ids"])
 
     tasks = max(1, min(files.count(), files.sparkSession.sparkContext.defaultParallelism * 4))

@@ -67,7 +67,7 @@ class _Parts(dict):
             if not word.isascii():
                 word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
             ids = array("I", [t.id for t in self._merge(self._space + word)]).tobytes()
-        elif mark in (".", ",") and head[-1:].isalpha():
+        elif mark in (".", ",") and head[-1:].lower().isalpha():
             ids = self[head] + self.line_start[mark]
         elif part.count("\n") == 1 and not _NEAR_BREAK.search(part):
             head, tail = part.split("\n")
