@@ -71,7 +71,9 @@ def upper_text(col) -> Column:
     return F.upper(_col(col))
 
 
-def trimmed_number(col, to_type: str = "double") -> Column:
-    """Text read as a number after trimming spaces; unreadable text gives
-    NULL and never raises."""
-    return F.trim(_col(col).cast("string")).try_cast(to_type)
+def number_in_text(text: Column) -> Column:
+    """The number that a text states in decimal notation, spaces around it
+    ignored; anything else ('NaN', 'Infinity', '36d') gives NULL."""
+    trimmed = F.trim(text)
+    decimal = trimmed.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(decimal, trimmed.try_cast("double"))

@@ -78,14 +78,14 @@ def loan_features(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(numeric: list[str]) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
-    imputed = [f"{c}_imp" for c in NUMERIC]
+    imputed = [f"{c}_imp" for c in numeric]
     return Pipeline(stages=[
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
+        Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="numeric_raw", handleInvalid="keep"),
         StandardScaler(inputCol="numeric_raw", outputCol="numeric", withMean=True, withStd=True),
         VectorAssembler(inputCols=encoded + ["numeric"], outputCol="features"),
@@ -96,10 +96,13 @@ def _pipeline() -> Pipeline:
 
 def score_loans(loans: DataFrame, accounts: DataFrame) -> ScoredLoans:
     """Fit on labelled loans outside the held-out year, score every joined
-    loan, and measure the held-out ROC area."""
+    loan, and measure the held-out ROC area. A number that no training row
+    has is left out."""
     features = loan_features(loans, accounts).cache()
     try:
-        model = _pipeline().fit(features.where(F.col("in_training")))
+        training = features.where(F.col("in_training"))
+        known = training.agg(*(F.count(c).alias(c) for c in NUMERIC)).first()
+        model = _pipeline([c for c in NUMERIC if known[c]]).fit(training)
         scored = model.transform(features).select(
             "loan_id", "label", "held_out", "in_training",
             vector_to_array("probability")[1].alias("default_probability"),

@@ -15,16 +15,16 @@ missing value does to the key:
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import run_timestamp
-from strata.functions.text import fill_null_strings, recode_values, strip_units, surrogate_key
+from strata.functions.text import fill_null_strings, number_in_text, recode_values, strip_units, surrogate_key
 from strata.layout import Layout
-from strata.session import path_exists
 from strata.operators.relational import count_if
-from strata.sources import feeds, sinks
+from strata.sources import feeds
 from strata.sources.readers import read_feed, read_parquet
 
 # Exact recodes of employment length before unit stripping.
@@ -110,23 +110,25 @@ CLEANERS = {
 
 
 def run_cleaning(spark: SparkSession, layout: Layout, table: str,
-                 now: _dt.datetime | None = None) -> int:
-    """Read one raw lending file with its declared schema, clean it and
-    append it to the cleaned layer. Returns the rows appended (the table's
-    row count after minus before; Parquet counts come from file footers)."""
+                 now: _dt.datetime | None = None, delivery_id: str | None = None) -> int:
+    """Read one raw lending file with its declared schema, clean it and add
+    it to the cleaned layer. Returns the rows that the load holds.
+
+    Every load is a partition of its own, named by ``delivery_id``. Loading
+    the same delivery again replaces its partition; without an id each run
+    gets a new one, which makes it an append."""
     feed, cleaner = CLEANERS[table]
-    raw = read_feed(spark, layout.raw, feed)
-    cleaned = cleaner(raw, now)
+    delivery_id = delivery_id or f"run-{uuid.uuid4().hex}"
+    cleaned = cleaner(read_feed(spark, layout.raw, feed), now).withColumn("delivery_id", F.lit(delivery_id))
     out = layout.cleaned_path(table)
-    before = _row_count(spark, out)
-    sinks.write_append(cleaned, out)
-    return _row_count(spark, out) - before
+    (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("delivery_id").parquet(out))
+    return spark.read.schema(cleaned.schema).parquet(out).where(F.col("delivery_id") == delivery_id).count()
 
 
-def _row_count(spark: SparkSession, path: str) -> int:
-    if not path_exists(spark, path):
-        return 0
-    return read_parquet(spark, path).count()
+def cleaned_table(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
+    """All rows of a cleaned table, whichever load they came in."""
+    return read_parquet(spark, layout.cleaned_path(table)).drop("delivery_id")
 
 
 def clean_lending_all(spark: SparkSession, layout: Layout,
@@ -139,29 +141,13 @@ def clean_lending_all(spark: SparkSession, layout: Layout,
 
 def load_lending_delivery(spark: SparkSession, layout: Layout, delivery_id: str,
                           now: _dt.datetime | None = None) -> DataFrame:
-    """Restartable lending load: every cleaned row is tagged with
-    ``delivery_id`` and each table is partitioned by it. A run replaces its
-    own delivery's partition (dynamic partition overwrite) instead of
-    appending, so a run stopped part-way and started again leaves each
-    delivered row exactly once, and other deliveries are untouched.
+    """Restartable lending load: a run replaces its own delivery's partition
+    of each cleaned table, so a run stopped part-way and started again leaves
+    each delivered row exactly once, and other loads are untouched.
 
     Returns, per cleaned table, the rows it holds for the delivery."""
-    results = None
-    for table, (feed, cleaner) in CLEANERS.items():
-        cleaned = cleaner(read_feed(spark, layout.raw, feed), now).withColumn(
-            "delivery_id", F.lit(delivery_id)
-        )
-        out = layout.cleaned_path(table)
-        cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "delivery_id"
-        ).parquet(out)
-        count = (
-            spark.read.parquet(out)
-            .where(F.col("delivery_id") == F.lit(delivery_id))
-            .agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        )
-        results = count if results is None else results.unionByName(count)
-    return results
+    counts = [(table, run_cleaning(spark, layout, table, now, delivery_id)) for table in CLEANERS]
+    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
 # ---------------------------------------------------------------------------
@@ -185,7 +171,7 @@ def term_months(col="term") -> Column:
 
 def interest_rate(col="interest") -> Column:
     """'12.75%' as 12.75; NULL, 'null' or unreadable text gives NULL."""
-    return F.trim(F.regexp_replace(col, "%", "")).try_cast("double")
+    return number_in_text(F.regexp_replace(col, "%", ""))
 
 
 def member_loan_portfolio(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -235,8 +221,8 @@ def loan_rate_by_grade_term(loans: DataFrame, accounts: DataFrame) -> DataFrame:
 def loans_term_or_rate(cleaned_loans: DataFrame) -> DataFrame:
     """Cleaned loans with a 36-month term or a rate above 10, comparing the
     text as numbers; text that is not a number never matches."""
-    term = F.trim(F.col("term")).try_cast("double")
-    rate = F.trim(F.col("interest")).try_cast("double")
+    term = number_in_text(F.col("term"))
+    rate = number_in_text(F.col("interest"))
     return cleaned_loans.where((term == 36) | (rate > 10.0)).select("loan_id", "term", "interest")
 
 

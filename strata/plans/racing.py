@@ -462,10 +462,15 @@ def append_results_by_race(spark: SparkSession, layout: Layout, data_source: str
                            now: _dt.datetime | None = None) -> DataFrame:
     """Append every delivery under race partitions, replacing nothing: a
     re-delivered race keeps one copy of its rows per delivery, so the
-    dataset keeps every delivered row for audit. ``ingest_results`` keeps
-    only each race's latest delivery."""
+    dataset keeps every delivered row for audit. Deliveries that are stored
+    already are skipped, so a second run adds nothing. ``ingest_results``
+    keeps only each race's latest delivery."""
     deliveries = read_all_deliveries(spark, layout.raw, feeds.RESULTS)
     out = layout.processed_path("results_appended")
+    if path_exists(spark, out):
+        stored = read_processed_results(spark, out).select("file_date").distinct()
+        deliveries = deliveries.join(
+            stored, deliveries["file_date"].cast("string") == stored["file_date"], "left_anti")
     sinks.write_partitioned_append(processed_results(deliveries, data_source, now), out, ["race_id"])
     return read_processed_results(spark, out)
 
@@ -577,18 +582,25 @@ DEFAULT_SOURCE = "racing_feed"
 
 def processed_from_tables(spark: SparkSession, tables_dir: str,
                           data_source: str = DEFAULT_SOURCE,
-                          now: _dt.datetime | None = None) -> dict[str, DataFrame]:
+                          now: _dt.datetime | None = None,
+                          seasons: Sequence[int] | None = None) -> dict[str, DataFrame]:
     """Processed-layer DataFrames computed lazily from raw Parquet feed
     tables (``<tables_dir>/<feed>.parquet``), without writing them.
 
     Results are what the incremental load leaves: per race, every row of its
     latest delivery. The dimensions come from no dated delivery here, so
-    their ``file_date`` lineage column is empty text.
+    their ``file_date`` lineage column is empty text. With ``seasons`` only
+    their races and results are read on; others are left out before any
+    shuffle by race.
     """
     raw_results = read_raw_table(spark, tables_dir, "results")
+    raw_races = read_raw_table(spark, tables_dir, "races")
+    if seasons is not None:
+        raw_races = raw_races.where(F.col("year").isin(list(seasons)))
+        raw_results = raw_results.join(raw_races.select("raceId"), "raceId", "left_semi")
     return {
         "results": latest_delivery_rows(processed_results(raw_results, data_source, now)),
-        "races": processed_races(read_raw_table(spark, tables_dir, "races"), now),
+        "races": processed_races(raw_races, now),
         "circuits": processed_circuits(read_raw_table(spark, tables_dir, "circuits"), data_source, "", now),
         "drivers": processed_drivers(read_raw_table(spark, tables_dir, "drivers"), data_source, "", now),
         "constructors": processed_constructors(
@@ -597,8 +609,10 @@ def processed_from_tables(spark: SparkSession, tables_dir: str,
 
 
 def race_results_from_tables(spark: SparkSession, tables_dir: str,
-                             now: _dt.datetime | None = None) -> DataFrame:
-    p = processed_from_tables(spark, tables_dir, now=now)
+                             now: _dt.datetime | None = None,
+                             seasons: Sequence[int] | None = None) -> DataFrame:
+    """Race results of the given seasons, or of all."""
+    p = processed_from_tables(spark, tables_dir, now=now, seasons=seasons)
     return race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], now)
 
 

@@ -149,7 +149,7 @@ def race_classification_report(spark: SparkSession, tables_dir: str,
                                race_name: str | None = None) -> DataFrame:
     """One race's presentation rows ordered by points. Without parameters
     the first race (by date) of the latest season with results is shown."""
-    rr = racing.race_results_from_tables(spark, tables_dir)
+    rr = racing.race_results_from_tables(spark, tables_dir, seasons=None if race_year is None else [race_year])
     if race_year is None or race_name is None:
         first = (
             rr.where(F.col("race_date").isNotNull())
@@ -162,18 +162,20 @@ def race_classification_report(spark: SparkSession, tables_dir: str,
         if not first:
             return rr.limit(0)
         race_year, race_name = first[0]["race_year"], first[0]["race_name"]
+        rr = racing.race_results_from_tables(spark, tables_dir, seasons=[race_year])
     return racing.race_classification(rr, race_year, race_name)
 
 
 def driver_points_and_races_report(spark: SparkSession, tables_dir: str,
                                    race_year: int = DEFAULT_SEASON) -> DataFrame:
-    return racing.driver_points_and_races(racing.race_results_from_tables(spark, tables_dir), race_year)
+    return racing.driver_points_and_races(
+        racing.race_results_from_tables(spark, tables_dir, seasons=[race_year]), race_year)
 
 
 def multi_season_driver_points_report(spark: SparkSession, tables_dir: str,
                                       seasons=DEFAULT_SEASONS) -> DataFrame:
     return racing.multi_season_driver_points(
-        racing.race_results_from_tables(spark, tables_dir), seasons
+        racing.race_results_from_tables(spark, tables_dir, seasons=seasons), seasons
     )
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 
 def write_parallelism(df: DataFrame) -> int:
-    """Tasks for a partitioned write: the cluster's parallelism.
+    """Tasks for a partitioned write: the cluster's parallelism, or the
+    number of shuffle partitions where that is set higher for large data.
 
     A write that creates many partition folders is bound by per-file work,
     not data volume, so its tasks must not be coalesced away by adaptive
     execution just because the rows are few; an explicit partition count
     is kept as given."""
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def cluster_for_write(df: DataFrame, cols: Sequence[str]) -> DataFrame:
