@@ -47,6 +47,12 @@ class VersionError(RuntimeError):
     """A version that does not exist or is no longer readable."""
 
 
+def moment(ts: _dt.datetime) -> Column:
+    """A time as a column. One without a zone is a wall-clock time in the
+    session's time zone, whatever the machine's."""
+    return F.lit(ts) if ts.tzinfo else F.lit(ts.isoformat(sep=" ")).cast("timestamp")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] | None,
                  schema: StructType):
@@ -150,10 +156,11 @@ class VersionedTable:
 
     def _log(self, version: int, committed_at, operation: str, inserted: int, updated: int,
              deleted: int) -> None:
-        when = committed_at if committed_at is not None else _dt.datetime.now()
-        self.spark.createDataFrame(
-            [(version, when, operation, inserted, updated, deleted)], LOG_SCHEMA
-        ).write.mode("append").parquet(self.log_path)
+        when = F.current_timestamp() if committed_at is None else moment(committed_at)
+        counts = self.spark.createDataFrame(
+            [(version, operation, inserted, updated, deleted)],
+            "version BIGINT, operation STRING, rows_inserted BIGINT, rows_updated BIGINT, rows_deleted BIGINT")
+        self._log_frame(counts.withColumn("committed_at", when))
         self._latest = version
 
     def _log_frame(self, rows: DataFrame) -> None:
@@ -236,7 +243,7 @@ class VersionedTable:
         """The last version committed at or before ``ts``."""
         v = (
             self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            .where(F.col("committed_at") <= F.lit(ts).cast("timestamp"))
+            .where(F.col("committed_at") <= moment(ts))
             .agg(F.max("version")).first()[0]
         )
         if v is None:
@@ -259,8 +266,9 @@ class VersionedTable:
         equal) and keys deleted."""
         version = self._next_version()
         if not self.keys:
-            n = self._write_snapshot(new_state, version)
-            self._log(version, committed_at, operation, n, 0, 0)
+            self._write_snapshot(new_state, version)
+            old, new = self.read(version - 1), self._changes().where(F.col("_version") == version).select(*self.columns)
+            self._log(version, committed_at, operation, new.exceptAll(old).count(), 0, old.exceptAll(new).count())
             return version
         old = self.read().withColumn("_in_old", F.lit(True)).alias("o")
         new = fail_on_duplicate_keys(new_state.select(*self.columns), self.keys,

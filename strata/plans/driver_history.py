@@ -24,7 +24,7 @@ from strata.layout import Layout
 from strata.operators import catalog, changes
 from strata.operators.history import VersionedTable
 from strata.plans import racing
-from strata.session import new_database_name
+from strata.session import new_database_name, path_exists
 from strata.sources import sinks
 from strata.sources.readers import read_raw_table
 
@@ -64,11 +64,24 @@ def typed_updates(updates: DataFrame) -> DataFrame:
 
 def build_driver_history(spark: SparkSession, updates: DataFrame, root: str,
                          name: str | None = None) -> VersionedTable:
-    """Create the typed driver table (version 0, empty) and record every
-    delivery of ``updates`` as one version."""
-    table = VersionedTable.create(spark, root, DRIVER_TABLE_SCHEMA, ["driverId"],
-                                  committed_at=VERSION_ZERO_AT, name=name)
-    table.apply_deliveries(typed_updates(updates), "file_date", delivery_midnight("file_date"))
+    """Record every delivery of ``updates`` that the typed driver table does
+    not hold yet as one version. The table is created (version 0, empty) if
+    it is absent; running the same deliveries again changes nothing.
+
+    Two different rows for one driver in one delivery fail the job, also if
+    they differ only in text that cannot be read."""
+    if path_exists(spark, f"{root.rstrip('/')}/meta"):
+        table = VersionedTable.open(spark, root)
+        applied = table.history().where("version > 0").select(F.col("committed_at").alias("applied_at"))
+        updates = updates.join(applied, delivery_midnight("file_date") == F.col("applied_at"), "left_anti")
+        if updates.isEmpty():
+            return table
+    else:
+        table = VersionedTable.create(spark, root, DRIVER_TABLE_SCHEMA, ["driverId"],
+                                      committed_at=VERSION_ZERO_AT, name=name)
+    checked = changes.fail_on_duplicate_keys(updates.distinct(), ["driverId", "file_date"],
+                                             "two different rows for one driver in one delivery")
+    table.apply_deliveries(typed_updates(checked), "file_date", delivery_midnight("file_date"))
     return table
 
 

@@ -155,3 +155,45 @@ def test_history_matches_sql(spark, odd_dir):
                     .select("file_date").distinct().collect()})
     assert times[0] == dt.datetime(2020, 1, 1)
     assert [times[v + 1] for v in range(len(dates))] == [dt.datetime.fromisoformat(d) for d in dates]
+
+
+def _updates(spark, rows):
+    """Made-up driver updates."""
+    return spark.createDataFrame([(i, dob, ("Ann", surname), day) for i, dob, surname, day in rows],
+                                 "driverId BIGINT, dob STRING, name STRUCT<forename: STRING, surname: STRING>, file_date STRING")
+
+
+def test_replayed_deliveries_add_no_version(spark, scratch):
+    first = [(1, "1990-01-01", "Lee", "2024-01-07"), (2, None, "Roe", "2024-01-07"), (1, "1990-01-01", "Poe", "2024-01-14")]
+    for _ in range(2):
+        assert dh.build_driver_history(spark, _updates(spark, first), f"{scratch}/t").latest_version() == 2
+    table = dh.build_driver_history(spark, _updates(spark, first + [(3, None, "Day", "2024-01-21")]), f"{scratch}/t")
+    assert table.latest_version() == 3
+    assert {r.driverId: r.surname for r in table.read().collect()} == {1: "Poe", 2: "Roe", 3: "Day"}
+
+
+def test_rows_that_differ_in_unreadable_text_conflict(spark, scratch):
+    rows = [(1, "31/31/1990", "Lee", "2024-01-07"), (1, "soon", "Lee", "2024-01-07")]
+    with pytest.raises(Exception, match="two different rows"):
+        dh.build_driver_history(spark, _updates(spark, rows), f"{scratch}/t")
+
+
+def test_commit_times_are_in_the_session_time_zone(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        table = VersionedTable.create(spark, f"{scratch}/t", "id BIGINT", ["id"], committed_at=dt.datetime(2020, 1, 1))
+        assert table.history().select(F.col("committed_at").cast("string")).first()[0] == "2020-01-01 00:00:00"
+        assert table.version_at(dt.datetime(2020, 1, 1)) == 0
+        with pytest.raises(VersionError):
+            table.version_at(dt.datetime(2019, 12, 31, 23))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_history_counts_rows_of_a_table_without_keys(spark, scratch):
+    rows = spark.range(10)
+    table = VersionedTable.create(spark, f"{scratch}/t", "id BIGINT", None, initial=rows)
+    table.commit_state(rows.where("id < 3"))
+    newest = table.history().first()
+    assert (newest.rows_inserted, newest.rows_deleted) == (0, 7)
