@@ -261,3 +261,33 @@ def customer_key_collisions(cleaned_customers: DataFrame) -> DataFrame:
     return parts.groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("combinations")
     ).where(F.col("combinations") > 1)
+
+
+def repayment_schedule(loans: DataFrame) -> DataFrame:
+    """Interest and principal falling due per calendar month over all loans.
+
+    A loan pays its installment every month after its issue month; the last
+    payment clears what is left, and payments end once the balance is under
+    half a cent. Loans whose term or rate cannot be read are not scheduled.
+
+    The balance after k payments has a closed form, so every payment is
+    computed on its own and sums combine before the shuffle by month."""
+    terms = loans_once(loans.select("loan_id", "fnd_amt", "installment", "issue_date", "term", "interest")).select(
+        F.col("fnd_amt").cast("double").alias("funded"),
+        F.col("installment").cast("double").alias("installment"),
+        "issue_date", term_months("term").alias("months"), (interest_rate("interest") / 1200).alias("rate"),
+    ).where("months >= 1 AND rate IS NOT NULL")
+    payments = terms.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("months"))))
+    paid = F.col("k") - 1
+    growth = F.expm1(paid * F.log1p("rate"))
+    annuity = F.when(F.col("rate") == 0, paid.cast("double")).otherwise(growth / F.col("rate"))
+    balance = F.col("funded") * (growth + 1) - F.col("installment") * annuity
+    due = payments.withColumn("balance", balance).where("balance >= 0.005").withColumn(
+        "interest", F.col("balance") * F.col("rate"))
+    owed = F.col("balance") + F.col("interest")
+    payment = F.when(F.col("k") == F.col("months"), owed).otherwise(F.least("installment", owed))
+    return due.groupBy(F.add_months(F.trunc("issue_date", "month"), F.col("k")).alias("due_month")).agg(
+        F.count(F.lit(1)).alias("loans_due"),
+        F.sum("interest").alias("interest_due"),
+        F.sum(payment - F.col("interest")).alias("principal_due"),
+    )

@@ -24,6 +24,29 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_raw_table(spark, tables_dir, name)
 
 
+# Every loan's balance followed payment by payment.
+REPAYMENT_SCHEDULE_SQL = """
+WITH RECURSIVE terms AS (
+    SELECT DISTINCT loan_id, CAST(fnd_amt AS DOUBLE) AS funded, CAST(installment AS DOUBLE) AS installment,
+           issue_date, TRY_CAST(trim(replace(term, 'months', '')) AS INTEGER) AS months,
+           TRY_CAST(trim(replace(interest, '%', '')) AS DOUBLE) / 1200 AS rate
+    FROM loans
+),
+paid AS (
+    SELECT loan_id, 0 AS k, funded AS balance, 0.0::DOUBLE AS interest, 0.0::DOUBLE AS principal
+    FROM terms WHERE months IS NOT NULL AND rate IS NOT NULL
+    UNION ALL
+    SELECT p.loan_id, p.k + 1, p.balance - x.principal, p.balance * t.rate, x.principal
+    FROM paid p JOIN terms t USING (loan_id),
+    LATERAL (SELECT CASE WHEN p.k + 1 = t.months THEN p.balance
+                         ELSE least(t.installment - p.balance * t.rate, p.balance) END AS principal) x
+    WHERE p.k < t.months AND p.balance >= 0.005
+)
+SELECT CAST(date_trunc('month', issue_date) + to_months(k) AS DATE) AS due_month, count(*) AS loans_due,
+       sum(interest) AS interest_due, sum(principal) AS principal_due
+FROM paid JOIN terms USING (loan_id) WHERE k > 0 GROUP BY ALL
+"""
+
 NORMALIZE_EMPLOYMENT_LENGTH_SQL = """
 SELECT acc_id, emp_length,
        replace(replace(CASE emp_length WHEN 'n/a' THEN 'null' WHEN '< 1 year' THEN '1'
@@ -183,3 +206,7 @@ def customers_aged_18_to_45_report(spark: SparkSession, tables_dir: str) -> Data
 
 def customer_key_collisions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lending.customer_key_collisions(lending.clean_customers(_t(spark, tables_dir, "borrowers")))
+
+
+def repayment_schedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lending.repayment_schedule(_t(spark, tables_dir, "loans"))
