@@ -3,19 +3,20 @@ can be read back, listed, restored and purged.
 
 A keyed table stores, under its root folder:
 
-* ``changes/`` - append-only change rows: the business columns plus
-  ``_op`` ('upsert' or 'delete'), partitioned by ``_version``. A version
-  holds only the keys it changed.
+* ``changes/`` - change rows: the business columns plus ``_op`` ('upsert'
+  or 'delete'), partitioned by ``_version``. A version holds only the keys
+  it changed. A row with ``_op`` 'marker' holds no data; it keeps the files
+  readable where a version has no rows.
 * ``log/``     - one audit row per version: time, operation and the rows
   inserted, updated and deleted.
 * ``meta/``    - the key columns and column types.
-* ``baseline/`` and ``purge/`` - after a purge, the full state at the
-  oldest version still readable, and a record of that version.
+* ``purge/``   - after a purge, the oldest version still readable.
 
 The state at version v is, per key, the newest change at or before v,
 unless that change is a delete: one aggregation by key (``max_by`` with
 partial aggregation), whose groups hold at most one row per version. A
-table without keys stores every version as a full snapshot instead.
+table without keys stores every version as a full snapshot instead. A table
+registered in the catalog is a view of its latest state.
 
 Writes go change rows first (replacing that version's partition, so a
 retry rewrites rather than duplicates), audit row last; readers ignore
@@ -74,10 +75,6 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
-    @property
-    def baseline_path(self) -> str:
-        return f"{self.root}/baseline"
-
     @property
     def purge_path(self) -> str:
         return f"{self.root}/purge"
@@ -100,12 +97,9 @@ class VersionedTable:
             f"{table.root}/meta"
         )
         rows = initial if initial is not None else spark.createDataFrame([], schema)
-        rows = rows.select(*table.columns)
-        if table.keys:
-            rows = rows.select(*table.columns, F.lit("upsert").alias("_op"))
-            inserted = table._write_changes(rows, 0) if initial is not None else 0
-        else:
-            inserted = table._write_snapshot(rows, 0)
+        rows = rows.select(*table.columns, F.lit("upsert").alias("_op"))
+        first = table._markers(spark.range(1).select(F.lit(0).alias("_version")))
+        inserted = table._write_changes(rows.unionByName(first.drop("_version")), 0)
         table._log(0, committed_at, operation, inserted, 0, 0)
         if name:
             table.register(name)
@@ -124,16 +118,26 @@ class VersionedTable:
         return cls(spark, root, meta["keys"], StructType.fromJson(json.loads(meta["schema"])))
 
     def register(self, name: str) -> None:
-        """Register the table in the catalog so it can be opened by name.
-        The catalog entry points at the change rows; reads by name go
-        through :meth:`open` to get table states."""
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        extra = ", `_op` STRING, `_version` BIGINT" if self.keys else ", `_version` BIGINT"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({cols}{extra}) USING parquet PARTITIONED BY (`_version`) "
-            f"LOCATION '{self.changes_path}' TBLPROPERTIES ('strata.versioned.root' = '{self.root}')"
-        )
+        """Register the table in the catalog as a view of its latest state,
+        so SQL can read it by name and :meth:`open` can find it."""
+        def files(path: str) -> str:
+            return "parquet.`" + path.replace("`", "``") + "`"
+
+        def typed(source: str, columns: Sequence[str]) -> str:
+            return ", ".join(f"CAST({source}`{c}` AS {self.schema[c].dataType.simpleString()}) AS `{c}`"
+                             for c in columns)
+
+        logged = f"(SELECT max(version) FROM {files(self.log_path)})"
+        changes = f"FROM {files(self.changes_path)} WHERE _op <> 'marker' AND _version"
+        if self.keys:
+            keys = ", ".join(f"`{k}`" for k in self.keys)
+            row = ", ".join(f"`{c}`" for c in [*self.columns, "_op"])
+            query = (f"SELECT {typed('_row.', self.columns)} FROM (SELECT max_by(struct({row}), _version) AS _row "
+                     f"{changes} <= {logged} GROUP BY {keys}) WHERE _row._op = 'upsert'")
+        else:
+            query = f"SELECT {typed('', self.columns)} {changes} = {logged}"
+        root = self.root.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('strata.versioned.root' = '{root}') AS {query}")
 
     # -- log ----------------------------------------------------------------
 
@@ -164,8 +168,7 @@ class VersionedTable:
         self._latest = version
 
     def _log_frame(self, rows: DataFrame) -> None:
-        rows.select(*[F.col(c) for c in ("version", "committed_at", "operation", "rows_inserted",
-                                         "rows_updated", "rows_deleted")]).write.mode(
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(LOG_SCHEMA)]).write.mode(
             "append").parquet(self.log_path)
 
     # -- writing ------------------------------------------------------------
@@ -176,20 +179,23 @@ class VersionedTable:
         written. Returns the number of rows written."""
         if version is not None:
             rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        # Range-partition on (version, key): a large version is split across
-        # tasks, and each task holds a contiguous run of versions, so few
-        # small files are written per version.
-        rows.select(*self.columns, "_op", "_version").repartitionByRange(
-            write_parallelism(rows), "_version", *self.keys).write.mode(
-            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
+        rows = rows.select(*self.columns, "_op", "_version")
+        if self.keys:
+            # Range-partition on (version, key): a large version is split
+            # across tasks, and each task holds a contiguous run of versions,
+            # so few small files are written per version.
+            rows = rows.repartitionByRange(write_parallelism(rows), "_version", *self.keys)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
             self.changes_path)
         return self._count_written(version) if count else 0
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> int:
-        rows.select(*self.columns).withColumn("_version", F.lit(version).cast("bigint")).write.mode(
-            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
-            self.changes_path)
-        return self._count_written(version)
+        return self._write_changes(rows.select(*self.columns, F.lit("upsert").alias("_op")), version)
+
+    def _markers(self, versions: DataFrame) -> DataFrame:
+        """One row without data for each ``_version`` given."""
+        return versions.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                               F.lit("marker").alias("_op"), F.col("_version").cast("bigint").alias("_version"))
 
     def _count_written(self, version: int | None) -> int:
         if version is None:
@@ -197,12 +203,9 @@ class VersionedTable:
         return self._changes().where(F.col("_version") == version).count()
 
     def _changes(self) -> DataFrame:
-        extra = ", _op STRING" if self.keys else ""
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        schema = f"{ddl}{extra}, _version BIGINT"
-        if not path_exists(self.spark, self.changes_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.changes_path)
+        return self.spark.read.schema(f"{ddl}, _op STRING, _version BIGINT").parquet(self.changes_path).where(
+            F.col("_op") != "marker")
 
     # -- reading ------------------------------------------------------------
 
@@ -223,14 +226,7 @@ class VersionedTable:
         self.check_version(version)
         if not self.keys:
             return self._changes().where(F.col("_version") == version).select(*self.columns)
-        oldest = self.oldest_readable()
-        changes = self._changes().where(
-            (F.col("_version") <= version) & (F.col("_version") > oldest if oldest else F.lit(True))
-        )
-        if oldest:
-            base = self.spark.read.schema(self._changes().schema).parquet(self.baseline_path).where(
-                F.col("_version") == oldest)
-            changes = changes.unionByName(base)
+        changes = self._changes().where(F.col("_version") <= version)
         payload = [c for c in self.columns if c not in self.keys]
         latest = changes.groupBy(*self.keys).agg(
             F.max_by(F.struct(*payload, "_op"), "_version").alias("_row")
@@ -408,17 +404,20 @@ class VersionedTable:
         ))
         last = rows.agg(F.max("_version")).first()[0]
         self._latest = int(last) if last is not None else base
+        # Empty the staged copy, so that rows are stored only as changes.
+        self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(staged)
         return self._latest
 
-    def purge(self, retain_hours: float, now: _dt.datetime, allow_short_retention: bool = False) -> int:
-        """Discard history older than the retention horizon while keeping the
+    def purge(self, retain_hours: float, now: _dt.datetime, allow_short_retention: bool = False,
+              discard_rows: bool = False) -> int:
+        """End the history before the retention horizon while keeping the
         current state readable. The last version committed at or before the
         horizon, and every later one, stay readable; earlier ones fail to
         read. Returns that oldest readable version.
 
-        The state at the horizon is written as a baseline; older change
-        rows are never read again, so their storage can be reclaimed by the
-        store's lifecycle rules."""
+        With ``discard_rows`` the superseded rows also leave the table's
+        files. Each step keeps the state right, so a purge that stopped
+        part-way can be run again."""
         if retain_hours < MIN_RETENTION_HOURS and not allow_short_retention:
             raise VersionError(
                 f"retention of {retain_hours} hours is under {MIN_RETENTION_HOURS}; "
@@ -429,16 +428,30 @@ class VersionedTable:
             keep_from = self.version_at(horizon)
         except VersionError:
             return self.oldest_readable()
-        if keep_from <= self.oldest_readable():
-            return self.oldest_readable()
+        oldest = self.oldest_readable()
+        if keep_from > oldest:
+            self.spark.range(1).select(
+                F.lit(keep_from).cast("bigint").alias("oldest_readable"), moment(now).alias("purged_at")
+            ).write.mode("append").parquet(self.purge_path)
+            oldest = keep_from
+        if discard_rows:
+            self._discard_before(oldest)
+        return oldest
+
+    def _discard_before(self, version: int) -> None:
+        """Make ``version`` hold the whole state and overwrite every earlier
+        version with a marker. Deletes stay until the rows they hide are gone."""
+        if self.keys:
+            latest = self._changes().where(F.col("_version") <= version).groupBy(*self.keys).agg(
+                F.max_by(F.struct(*self.columns, "_op"), "_version").alias("_row")).select("_row.*")
+            self._write_changes(latest, version, count=False)
+        earlier = self._changes().where(F.col("_version") < version).select("_version").distinct()
+        self._write_changes(self._markers(earlier), count=False)
         if self.keys:
-            base = self.read(keep_from).withColumn("_op", F.lit("upsert")).withColumn(
-                "_version", F.lit(keep_from).cast("bigint"))
-            base.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "_version").parquet(self.baseline_path)
-        self.spark.createDataFrame([(keep_from, now)], "oldest_readable BIGINT, purged_at TIMESTAMP").write.mode(
-            "append").parquet(self.purge_path)
-        return keep_from
+            # A marker keeps the version's files readable if no row is left.
+            marker = self._markers(self.spark.range(1).select(F.lit(version).alias("_version")))
+            state = self._changes().where((F.col("_version") == version) & (F.col("_op") == "upsert"))
+            self._write_changes(state.unionByName(marker), count=False)
 
     def readable_versions(self) -> DataFrame:
         """Every recorded version with whether it can still be read."""

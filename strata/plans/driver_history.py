@@ -72,6 +72,8 @@ def build_driver_history(spark: SparkSession, updates: DataFrame, root: str,
     they differ only in text that cannot be read."""
     if path_exists(spark, f"{root.rstrip('/')}/meta"):
         table = VersionedTable.open(spark, root)
+        if name and not spark.catalog.tableExists(name):
+            table.register(name)
         applied = table.history().where("version > 0").select(F.col("committed_at").alias("applied_at"))
         updates = updates.join(applied, delivery_midnight("file_date") == F.col("applied_at"), "left_anti")
         if updates.isEmpty():
@@ -85,6 +87,26 @@ def build_driver_history(spark: SparkSession, updates: DataFrame, root: str,
     return table
 
 
+def merge_delivery(spark: SparkSession, name: str, root: str, updates: DataFrame, file_date: str) -> DataFrame:
+    """Merge one delivery into the driver table and read the table by name,
+    with what the delivery did to each row: 'inserted', 'updated' or
+    'unchanged'. Merging it again changes nothing."""
+    delivery = updates.where(F.col("file_date") == file_date)
+    build_driver_history(spark, delivery, root, name)
+    delivered = delivery.select("driverId").distinct().withColumn("_delivered", F.lit(True))
+    change = (F.when(F.col("_delivered").isNull(), "unchanged")
+              .when(F.col("updatedDate").isNull(), "inserted").otherwise("updated"))
+    return spark.sql(f"SELECT * FROM {name}").join(delivered, "driverId", "left").select(
+        *DRIVER_TABLE_COLUMNS, change.alias("change"))
+
+
+def erase_drivers(table: VersionedTable, driver_ids: DataFrame) -> None:
+    """Erase drivers for good: delete them as a version of its own, then
+    discard every older version at once, whatever the shortest retention."""
+    table.delete_keys(driver_ids)
+    table.purge(0, _dt.datetime.now(_dt.timezone.utc), allow_short_retention=True, discard_rows=True)
+
+
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_table(spark, tables_dir, "driver_updates")
 
@@ -230,16 +252,46 @@ def merge_driver_updates_report(spark: SparkSession, tables_dir: str) -> DataFra
     return _history(spark, tables_dir, "merge_driver_updates").read()
 
 
+def _new_table_name(spark: SparkSession, layout: Layout, table: str) -> str:
+    database = new_database_name("racing_processed")
+    catalog.create_database(spark, database, layout.processed)
+    return f"{database}.{table}"
+
+
 def current_drivers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest state, read by catalog name; reading by path gives the
     same rows."""
-    database = new_database_name("racing_processed")
     layout = Layout.fresh(spark, "current_drivers")
-    catalog.create_database(spark, database, layout.processed)
-    name = f"{database}.drivers_versioned"
+    name = _new_table_name(spark, layout, "drivers_versioned")
     build_driver_history(spark, _updates(spark, tables_dir),
                          layout.processed_path("drivers_versioned"), name)
-    return VersionedTable.open(spark, name).read()
+    return spark.table(name)
+
+
+def merge_next_driver_delivery_report(spark: SparkSession, tables_dir: str,
+                                      file_date: str | None = None) -> DataFrame:
+    """Merge one delivery (by default the latest) into the table that all
+    earlier ones left, and read it by name."""
+    updates = _updates(spark, tables_dir)
+    if file_date is None:
+        file_date = updates.agg(F.max("file_date")).first()[0]
+    layout = Layout.fresh(spark, "merge_next_driver_delivery")
+    name, root = _new_table_name(spark, layout, "drivers_versioned"), layout.processed_path("drivers_versioned")
+    build_driver_history(spark, updates.where(F.col("file_date") < file_date), root, name)
+    return merge_delivery(spark, name, root, updates, file_date)
+
+
+def erase_drivers_report(spark: SparkSession, tables_dir: str, driver_ids: list[int] | None = None) -> DataFrame:
+    """Erase drivers (by default the one with the smallest id) from the table
+    and its history, and read what is left by name."""
+    updates = _updates(spark, tables_dir)
+    layout = Layout.fresh(spark, "erase_drivers")
+    name = _new_table_name(spark, layout, "drivers_versioned")
+    table = build_driver_history(spark, updates, layout.processed_path("drivers_versioned"), name)
+    ids = (updates.agg(F.min("driverId").alias("driverId")) if driver_ids is None
+           else spark.createDataFrame([(i,) for i in driver_ids], "driverId BIGINT"))
+    erase_drivers(table, ids)
+    return spark.table(name)
 
 
 def drivers_as_of_version_report(spark: SparkSession, tables_dir: str,
@@ -359,6 +411,7 @@ def adopt_races_as_versioned_report(spark: SparkSession, tables_dir: str) -> Dat
         "race_id BIGINT, race_year INT, round INT, circuit_id BIGINT, name STRING, "
         "race_timestamp TIMESTAMP, ingestion_date TIMESTAMP",
         ["race_id"], initial=source, operation="CONVERT",
+        name=_new_table_name(spark, layout, "races_versioned"),
     )
     return table.read(0)
 

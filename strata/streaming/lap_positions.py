@@ -1,53 +1,34 @@
 """Live running order from streamed lap rows.
 
-State is kept per car (race, driver): the lap numbers already counted, the
-elapsed time over them, and the latest lap with its position. A re-sent lap
-is recognised and counted once. Each car's state is bounded by its laps in
-one race, whatever share of all laps its driver holds.
+State is kept per car (race, driver): its distinct laps with their time, and
+the latest lap with its position. A re-sent lap is an exact copy and counts
+once. Each car's state is bounded by its laps in one race, whatever share of
+all laps its driver holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.layout import Layout
 from strata.sources import feeds
 from strata.streaming import upsert_log
 
-OUTPUT_SCHEMA = "race_id BIGINT, driver_id BIGINT, last_lap INT, position INT, elapsed_ms BIGINT"
-STATE_SCHEMA = "laps ARRAY<INT>, elapsed_ms BIGINT, last_lap INT, position INT"
 COLUMNS = ["race_id", "driver_id", "last_lap", "position", "elapsed_ms"]
 CHECKPOINT = "lap_positions"
 
 
-def advance_car(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one car's new lap rows into its state and emit its standing."""
-    race_id, driver_id = key
-    if state.exists:
-        laps, elapsed, last_lap, position = state.get
-        seen = set(laps)
-    else:
-        seen, elapsed, last_lap, position = set(), 0, None, None
-    for pdf in batches:
-        for lap, pos, ms in zip(pdf["lap"], pdf["position"], pdf["milliseconds"]):
-            lap = int(lap)
-            if lap in seen:
-                continue
-            seen.add(lap)
-            elapsed += int(ms)
-            if last_lap is None or lap > last_lap:
-                last_lap = lap
-                position = None if pd.isna(pos) else int(pos)
-    state.update((sorted(seen), elapsed, last_lap, position))
-    yield pd.DataFrame({
-        "race_id": [race_id], "driver_id": [driver_id], "last_lap": [last_lap],
-        "position": pd.array([position], dtype="Int32"), "elapsed_ms": [elapsed],
-    })
+def running_order(laps: DataFrame) -> DataFrame:
+    """Per car: the latest lap, the position there and the time over all laps."""
+    cars = laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
+        F.max(F.struct("lap", "position")).alias("latest"),
+        F.collect_set(F.struct("lap", "milliseconds")).alias("laps"),
+    )
+    elapsed = F.aggregate("laps", F.lit(0).cast("bigint"), lambda total, lap: total + lap["milliseconds"])
+    return cars.select("race_id", "driver_id", F.col("latest.lap").alias("last_lap"), "latest.position",
+                       elapsed.alias("elapsed_ms"))
 
 
 def lap_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,13 +41,7 @@ def lap_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: int |
 def start_lap_positions(spark: SparkSession, layout: Layout,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     out = layout.presentation_path("live_positions")
-    positions = (
-        lap_stream(spark, layout, max_files_per_trigger)
-        .withColumnRenamed("raceId", "race_id").withColumnRenamed("driverId", "driver_id")
-        .groupBy("race_id", "driver_id")
-        .applyInPandasWithState(advance_car, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-                                GroupStateTimeout.NoTimeout)
-    )
+    positions = running_order(lap_stream(spark, layout, max_files_per_trigger))
     return (
         positions.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: upsert_log.write_batch(df, batch_id, out))

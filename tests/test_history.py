@@ -1,5 +1,8 @@
 import datetime as dt
+import pathlib
+import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from strata.functions.dates import delivery_midnight
 from strata.operators import changes
 from strata.operators.history import VersionedTable, VersionError
 from strata.plans import driver_history as dh
-from tests.conftest import assert_same, rows_of
+from tests.conftest import assert_same, duck, rows_of
 
 CASES = [
     (dh.conform_driver_updates_report, dh.CONFORM_DRIVER_UPDATES_SQL),
@@ -197,3 +200,64 @@ def test_history_counts_rows_of_a_table_without_keys(spark, scratch):
     table.commit_state(rows.where("id < 3"))
     newest = table.history().first()
     assert (newest.rows_inserted, newest.rows_deleted) == (0, 7)
+
+
+def _stored_text(root):
+    """Every value in the table's Parquet files, as one text."""
+    files = pathlib.Path(root).rglob("*.parquet")
+    return " ".join(str(pq.ParquetFile(f).read().to_pylist()) for f in files)
+
+
+def test_erased_drivers_leave_every_file(spark, scratch):
+    rows = [(1, None, "Lee", "2024-01-07"), (2, None, "Roe", "2024-01-07"), (1, None, "Leigh", "2024-01-14"),
+            (3, None, "Day", "2024-01-21")]
+    spark.sql("CREATE DATABASE IF NOT EXISTS erasure")
+    name = f"erasure.drivers_{uuid.uuid4().hex}"
+    table = dh.build_driver_history(spark, _updates(spark, rows), f"{scratch}/t", name)
+    assert rows_of(spark.table(name)) == rows_of(table.read())
+    assert "Leigh" in _stored_text(table.root)
+    kept = rows_of(table.read().where("driverId <> 1"))
+    for _ in range(2):
+        dh.erase_drivers(table, spark.createDataFrame([(1,), (99,)], "driverId BIGINT"))
+        assert rows_of(spark.table(name)) == rows_of(VersionedTable.open(spark, name).read()) == kept
+        text = _stored_text(table.root)
+        assert "Lee" not in text and "Leigh" not in text and "'driverId': 1," not in text and "Roe" in text
+        with pytest.raises(VersionError):
+            table.read(table.latest_version() - 1)
+    dh.erase_drivers(table, spark.createDataFrame([(2,), (3,)], "driverId BIGINT"))
+    assert spark.table(name).count() == table.read().count() == 0
+
+
+def test_purge_discards_superseded_rows_on_request(spark, scratch):
+    days = [f"2024-01-{d:02d}" for d in (7, 14, 21)]
+    table = dh.build_driver_history(spark, _updates(spark, [(i, None, d, d) for d in days for i in (1, 2)]), f"{scratch}/t")
+    before, changes_before = rows_of(table.read()), table._changes().count()
+    table.purge(200, dt.datetime(2024, 2, 1), discard_rows=False)
+    assert table._changes().count() == changes_before == 6
+    table.purge(200, dt.datetime(2024, 2, 1), discard_rows=True)
+    assert table._changes().count() == 2
+    assert rows_of(table.read()) == before
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_merge_next_delivery(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = dh.merge_next_driver_delivery_report(spark, tables)
+    assert_same(got, tables, dh.MERGE_DRIVER_UPDATES_SQL, dh.DRIVER_TABLE_COLUMNS)
+    last, sizes = duck(tables).sql(
+        "SELECT max(file_date), count(DISTINCT driverId) FROM driver_updates "
+        "WHERE file_date = (SELECT max(file_date) FROM driver_updates)").fetchall()[0]
+    assert got.where("change <> 'unchanged'").count() == sizes
+    day = dt.date.fromisoformat(str(last))
+    assert all((r["createdDate"] if r["change"] == "inserted" else r["updatedDate"]) == day
+               for r in got.where("change <> 'unchanged'").collect())
+
+
+def test_conflicting_delivery_leaves_the_table_as_it_was(spark, scratch):
+    table = dh.build_driver_history(spark, _updates(spark, [(1, None, "Lee", "2024-01-07")]), f"{scratch}/t")
+    bad = [(1, None, "Poe", "2024-01-14"), (1, None, "Roe", "2024-01-14")]
+    with pytest.raises(Exception, match="two different rows"):
+        dh.build_driver_history(spark, _updates(spark, bad), f"{scratch}/t")
+    reopened = VersionedTable.open(spark, table.root)
+    assert reopened.latest_version() == 1
+    assert [r["surname"] for r in reopened.read().collect()] == ["Lee"]
