@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from strata.functions.dates import run_timestamp
 from strata.functions.text import fill_null_strings, number_in_text, recode_values, strip_units, surrogate_key
 from strata.layout import Layout
+from strata.operators import catalog
 from strata.operators.relational import count_if
+from strata.session import ensure_checkpoint_dir
 from strata.sources import feeds
 from strata.sources.readers import read_feed, read_parquet
 
@@ -150,6 +152,40 @@ def load_lending_delivery(spark: SparkSession, layout: Layout, delivery_id: str,
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
+def build_loan_book(spark: SparkSession, layout: Layout, database: str) -> DataFrame:
+    """Join the cleaned tables into ``<database>.loan_book``, one row per
+    loan with its account and customer. Loans lacking either are kept in
+    ``<database>.loan_book_quarantine`` with the reason.
+
+    The cleaned files are declared as typed tables first. Of customers who
+    share a member id, the one with the smallest customer id is taken."""
+    cleaned = {}
+    for table in CLEANERS:
+        path = layout.cleaned_path(table)
+        columns = ", ".join(f"`{c}` {t}" for c, t in read_parquet(spark, path).dtypes)
+        catalog.register_file_table(spark, f"{database}.{table}", columns, path, "parquet",
+                                    partitioned_by=["delivery_id"])
+        cleaned[table] = spark.table(f"{database}.{table}").drop("ingest_date", "delivery_id")
+    accounts = cleaned["account_details"].dropDuplicates(["account_id"]).select(
+        "account_id", F.struct("grade", "employee_experience", "annual_income").alias("account"))
+    customers = cleaned["customer_details"].groupBy("member_id").agg(
+        F.min_by(F.struct("customer_id", "premium_status", "age", "state"), "customer_id").alias("customer"))
+    reason = F.when(F.col("account").isNull(), "no_account").when(F.col("customer").isNull(), "no_customer")
+    ensure_checkpoint_dir(spark)
+    joined = (
+        cleaned["loan_details"].dropDuplicates(["loan_id"])
+        .join(accounts, "account_id", "left").join(customers, "member_id", "left")
+        .withColumn("reason", reason).checkpoint()
+    )
+    catalog.replace_table_as(joined.where("reason IS NULL").select(
+        "loan_id", "member_id", "account_id", "customer.customer_id", "loan_amount", "funded_amount", "term",
+        "interest", "issue_date", "loan_status", "account.*", "customer.premium_status", "customer.age",
+        "customer.state"), f"{database}.loan_book")
+    catalog.replace_table_as(joined.where("reason IS NOT NULL").select(*LOAN_COLUMNS[2:], "reason"),
+                             f"{database}.loan_book_quarantine")
+    return spark.table(f"{database}.loan_book")
+
+
 # ---------------------------------------------------------------------------
 # Lending reports
 # ---------------------------------------------------------------------------

@@ -30,7 +30,7 @@ from strata.session import ensure_checkpoint_dir, path_exists
 from strata.operators.relational import count_if
 from strata.sources import feeds, sinks
 from strata.sources.readers import (
-    read_all_deliveries,
+    read_all_deliveries, read_delivery,
     read_feed,
     read_parquet,
     read_raw_table,
@@ -548,29 +548,100 @@ def processed_from_layout(spark: SparkSession, layout: Layout) -> dict[str, Data
 
 def build_race_results(spark: SparkSession, layout: Layout,
                        now: _dt.datetime | None = None) -> DataFrame:
-    """Write the presentation race results from the processed layer,
-    replacing the earlier dataset."""
+    """Write the presentation race results by season from the processed
+    layer, replacing the earlier dataset."""
     p = processed_from_layout(spark, layout)
     out = layout.presentation_path("race_results")
-    sinks.write_overwrite(
+    sinks.write_partitioned_overwrite(
         race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], now),
-        out,
+        out, ["race_year"],
     )
-    return read_parquet(spark, out)
+    return read_parquet(spark, out).select(*RACE_RESULTS_COLUMNS)
+
+
+STANDINGS = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
+
+
+def read_standings(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    stored = read_parquet(spark, layout.presentation_path(name))
+    return stored.select("race_year", *[c for c in stored.columns if c != "race_year"])
 
 
 def build_standings(spark: SparkSession, layout: Layout, mode: str = "errorifexists",
                     wins_order: str = "asc") -> dict[str, DataFrame]:
-    """Write driver and constructor standings from the written race results.
-    The default mode refuses to replace existing standings."""
+    """Write driver and constructor standings by season from the written race
+    results. The default mode refuses to replace existing standings."""
     rr = read_parquet(spark, layout.presentation_path("race_results"))
-    paths = {
-        "driver_standings": layout.presentation_path("driver_standings"),
-        "constructor_standings": layout.presentation_path("constructor_standings"),
-    }
-    sinks.write_mode(driver_standings(rr, wins_order), paths["driver_standings"], mode)
-    sinks.write_mode(constructor_standings(rr, wins_order), paths["constructor_standings"], mode)
-    return {name: read_parquet(spark, p) for name, p in paths.items()}
+    for name, standings in STANDINGS.items():
+        sinks.write_mode(standings(rr, wins_order).hint("rebalance", "race_year"), layout.presentation_path(name),
+                         mode, ["race_year"])
+    return {name: read_standings(spark, layout, name) for name in STANDINGS}
+
+
+def run_daily_results(spark: SparkSession, layout: Layout, data_source: str, file_date: str,
+                      now: _dt.datetime | None = None) -> DataFrame:
+    """Load one day's results delivery and bring the reports up to date.
+
+    Only the delivery's races are replaced, and race results and standings
+    are rebuilt only for the seasons of those races. Returns the driver
+    standings of these seasons with the points and rank held before the run;
+    a row that stood on one side only has NULL on the other."""
+    delivered = read_delivery(spark, layout.raw, feeds.RESULTS, file_date).select(F.col("raceId").alias("race_id"))
+    races = read_processed_races(spark, layout.processed_path("races"))
+    seasons = sorted(r[0] for r in races.join(delivered, "race_id", "left_semi").select(
+        "race_year").distinct().collect())
+    touched = F.col("race_year").isin(seasons)
+    ensure_checkpoint_dir(spark)
+    before = read_standings(spark, layout, "driver_standings").where(touched).checkpoint()
+
+    ingest_results(spark, layout, data_source, [file_date], now)
+    p = processed_from_layout(spark, layout)
+    for season in seasons:
+        season_races = p["races"].where(F.col("race_year") == season)
+        results = p["results"].join(season_races.select("race_id"), "race_id", "left_semi")
+        _replace_season(race_results(results, season_races, p["circuits"], p["drivers"], p["constructors"], now),
+                        layout.presentation_path("race_results"), season)
+        written = read_parquet(spark, layout.presentation_path("race_results")).where(F.col("race_year") == season)
+        for name, standings in STANDINGS.items():
+            _replace_season(standings(written), layout.presentation_path(name), season)
+
+    after = read_standings(spark, layout, "driver_standings").where(touched)
+    sides = after.unionByName(
+        before.select("race_year", "driver_name", "driver_nationality", "team",
+                      F.col("total_points").alias("points_before"), F.col("rank").alias("rank_before")),
+        allowMissingColumns=True)
+    return sides.groupBy("race_year", "driver_name", "driver_nationality", "team").agg(
+        *[F.max(c).alias(c) for c in ("total_points", "wins", "rank", "points_before", "rank_before")])
+
+
+def _replace_season(df: DataFrame, path: str, season: int) -> None:
+    """Replace one season of a dataset stored by season, also with no rows."""
+    sinks.write_overwrite(df.drop("race_year"), f"{path}/race_year={season}")
+
+
+def rebuild_all_layers(spark: SparkSession, layout: Layout, databases: dict[str, str], data_source: str,
+                       file_date: str, now: _dt.datetime | None = None) -> DataFrame:
+    """Full reload: drop the layers' databases with everything they hold,
+    create them again, load every feed, build the reports and register each
+    dataset by name. ``databases`` names the databases of the layers
+    'processed' and 'presentation'. Returns the rows of every table."""
+    catalog.reset_database(spark, databases["processed"], layout.processed)
+    catalog.reset_database(spark, databases["presentation"], layout.presentation)
+    ingest_all(spark, layout, data_source, file_date, now)
+    build_race_results(spark, layout, now)
+    build_standings(spark, layout)
+    stored = [("processed", n, layout.processed_path(n)) for n in PROCESSED_DATASETS]
+    stored += [("presentation", n, layout.presentation_path(n)) for n in ("race_results", *STANDINGS)]
+    partitions = {"races": ["race_year"], "results": ["race_id"], **{n: ["race_year"] for n in (
+        "race_results", *STANDINGS)}}
+    counts = None
+    for layer, name, path in stored:
+        table = f"{databases[layer]}.{name}"
+        columns = ", ".join(f"`{c}` {t}" for c, t in read_parquet(spark, path).dtypes)
+        catalog.register_file_table(spark, table, columns, path, "parquet", partitioned_by=partitions.get(name, ()))
+        one = catalog.row_count_frame(spark.table(table), name).select(F.lit(layer).alias("layer"), "*")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
 
 
 # ---------------------------------------------------------------------------

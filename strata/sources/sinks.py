@@ -42,9 +42,10 @@ def write_new(df: DataFrame, path: str) -> None:
 
 def write_partitioned_overwrite(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     """One folder per partition value; every earlier partition is removed,
-    including values absent from ``df``."""
+    including values absent from ``df``. Tasks are sized by the data: a large
+    partition value is split over several, small ones share one."""
     (
-        cluster_for_write(df, cols)
+        df.hint("rebalance", *cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
