@@ -26,6 +26,10 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--lake", required=True)
     ingest.add_argument("--data-source", required=True)
     ingest.add_argument("--file-date", required=True)
+    daily = sub.add_parser("daily-results", help="load one day's results and refresh its seasons' reports")
+    daily.add_argument("--lake", required=True)
+    daily.add_argument("--data-source", required=True)
+    daily.add_argument("--file-date", required=True)
     reports = sub.add_parser("build-reports", help="race results, then driver and team standings")
     reports.add_argument("--lake", required=True)
     reports.add_argument("--replace", action="store_true", help="replace existing standings")
@@ -38,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     lake = Layout.under(args.lake)
     if args.command == "ingest-racing":
         summary = racing.ingest_all(spark, lake, args.data_source, args.file_date)
+    elif args.command == "daily-results":
+        summary = racing.run_daily_results(spark, lake, args.data_source, args.file_date)
     elif args.command == "build-reports":
         racing.build_race_results(spark, lake)
         standings = racing.build_standings(spark, lake, mode="overwrite" if args.replace else "errorifexists")

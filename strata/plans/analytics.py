@@ -173,59 +173,61 @@ def season_points_progression(clean: DataFrame, races: DataFrame) -> DataFrame:
     ).select("race_year", "race_id", "race_date", "driver_id", "points", "cumulative_points")
 
 
+# Levels of race blocks within a season; blocks of the last hold 2^20 races.
+BLOCK_LEVELS = 21
+
+
+def _covering_blocks(start: Column, end: Column) -> Column:
+    """The fewest aligned blocks of 1, 2, 4... races that together cover the
+    races from ``start`` up to, but not including, ``end``."""
+    def at_level(level: Column) -> Column:
+        size = F.pow(F.lit(2.0), level)
+        first, last = F.ceil(start / size), F.floor(end / size)
+        block = [F.struct(level.alias("level"), number.alias("number")) for number in (first, last - 1)]
+        return F.array(F.when((first < last) & (first % 2 == 1), block[0]),
+                       F.when((first < last) & (last % 2 == 1), block[1]))
+
+    levels = F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))
+    return F.filter(F.flatten(F.transform(levels, at_level)), lambda block: block.isNotNull())
+
+
 def championship_leader_after_race(clean: DataFrame, races: DataFrame) -> DataFrame:
     """Driver(s) with the most season points after each race.
 
-    A driver's total only changes when they race, and points are never
-    negative, so totals never fall. After race R the leading total M(R) is
-    therefore the running maximum of the best total reached in each race
-    up to R, and a driver leads after R exactly when they first reached a
-    total equal to M(R) at a race no later than R. So the job needs:
-
-    * each (season, driver, total) with the race where it was first
-      reached - a partial aggregate, one row per distinct total;
-    * the best total per race and its running maximum through the season,
-      computed in month blocks over one row per race;
-    * one equi-join on (season, total) with an order check.
-
-    A driver matches each race at most once, no window holds a driver's or
-    a season's rows, and no race is paired with every driver. A negative
-    points value fails the job instead of giving a wrong leader. The
-    per-result progression feeds two aggregates, so it is checkpointed to
-    the shared folder once rather than recomputed.
+    A total stands from the race that set it until the driver's next race.
+    Pairing every race with every standing total would grow with the square
+    of a season, so each total is filed under the few blocks of races that
+    cover its time, and each race looks up the blocks that contain it: the
+    work grows with the logarithm of a season's races. Points may also be
+    taken away. The progression feeds several steps, so it is checkpointed
+    to the shared folder once rather than recomputed.
     """
-    prog = season_points_progression(
-        clean.withColumn(
-            "points",
-            F.when(F.col("points") < 0,
-                   F.raise_error(F.lit("championship leaders need non-negative points")))
-            .otherwise(F.col("points")),
-        ),
-        races,
-    )
     ensure_checkpoint_dir(clean.sparkSession)
-    prog = prog.checkpoint(eager=True)
-    race_order = F.struct("race_date", "race_id")
-    reached = prog.groupBy("race_year", "driver_id", F.col("cumulative_points").alias("total")).agg(
-        F.min(race_order).alias("reached_at")
-    )
-    per_race = prog.groupBy("race_year", "race_id", "race_date").agg(
-        F.max("cumulative_points").alias("race_best")
+    prog = season_points_progression(clean, races).checkpoint(eager=True)
+    season = Window.partitionBy("race_year")
+    numbered = prog.select("race_year", "race_id", "race_date").distinct().select(
+        "race_year", "race_id",
+        (F.row_number().over(season.orderBy("race_date", "race_id")) - 1).alias("race_number"),
+        F.count(F.lit(1)).over(season).alias("season_races"),
     )
-    leading = running_max(per_race, ["race_year"], ["race_date", "race_id"], "race_best",
-                          F.month("race_date"), "leader_points")
-    matched = reached.alias("d").join(
-        leading.alias("l"),
-        (F.col("d.race_year") == F.col("l.race_year"))
-        & (F.col("d.total") == F.col("l.leader_points"))
-        & (F.col("d.reached_at") <= F.struct(F.col("l.race_date"), F.col("l.race_id"))),
-        "inner",
+    following = F.lead("race_number").over(Window.partitionBy("race_year", "driver_id").orderBy("race_number"))
+    totals = (
+        prog.select("race_year", "race_id", "driver_id", F.col("cumulative_points").alias("total")).distinct()
+        .join(numbered, ["race_year", "race_id"])
+        .withColumn("until", F.coalesce(following, "season_races"))
+        .select("race_year", "driver_id", "total",
+                F.explode(_covering_blocks(F.col("race_number"), F.col("until"))).alias("block"))
     )
-    return matched.select(
-        F.col("l.race_year").alias("race_year"),
-        F.col("l.race_id").alias("race_id"),
-        F.col("d.driver_id").alias("driver_id"),
-        F.col("l.leader_points").alias("leader_points"),
+    containing = F.transform(F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1)), lambda level: F.struct(
+        level.alias("level"), F.floor(F.col("race_number") / F.pow(F.lit(2.0), level)).alias("number")))
+    lookups = numbered.select("race_year", "race_id", F.explode(containing).alias("block"))
+    best = totals.groupBy("race_year", "block").agg(F.max("total").alias("best"))
+    leading = lookups.join(best, ["race_year", "block"]).groupBy("race_year", "race_id").agg(
+        F.max("best").alias("total"))
+    return (
+        lookups.join(leading, ["race_year", "race_id"])
+        .join(totals, ["race_year", "block", "total"])
+        .select("race_year", "race_id", "driver_id", F.col("total").alias("leader_points"))
     )
 
 

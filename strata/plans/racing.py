@@ -30,7 +30,8 @@ from strata.session import ensure_checkpoint_dir, path_exists
 from strata.operators.relational import count_if
 from strata.sources import feeds, sinks
 from strata.sources.readers import (
-    read_all_deliveries, read_delivery,
+    read_all_deliveries,
+    read_delivery,
     read_feed,
     read_parquet,
     read_raw_table,

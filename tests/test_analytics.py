@@ -71,12 +71,19 @@ def test_latest_results_keeps_redelivery(spark):
     assert out == [(1, 20.0), (3, 25.0)]
 
 
-def test_leader_rejects_negative_points(spark):
-    clean = spark.createDataFrame([(1, 10, -1.0)], "raceId BIGINT, driverId BIGINT, points FLOAT")
-    races = spark.createDataFrame([(1, 2020, "2020-03-01")], "raceId BIGINT, year INT, date STRING")
-    races = races.withColumn("date", F.to_date("date"))
-    with pytest.raises(Exception):
-        analytics.championship_leader_after_race(clean, races).collect()
+def test_leaders_after_points_are_taken_away(spark):
+    # Driver 10 leads, loses points in race 3 and wins them back in race 5; driver 12 starts late.
+    points = {10: {1: 25, 2: 18, 3: -30, 5: 40}, 11: {1: 18, 2: 10, 4: 2}, 12: {4: 30}}
+    clean = spark.createDataFrame([(r, d, float(p)) for d, won in points.items() for r, p in won.items()],
+                                  "raceId BIGINT, driverId BIGINT, points FLOAT")
+    races = spark.createDataFrame([(r, 2020, f"2020-0{r}-01") for r in range(1, 6)],
+                                  "raceId BIGINT, year INT, date STRING").withColumn("date", F.to_date("date"))
+    got = {tuple(r) for r in analytics.championship_leader_after_race(clean, races).collect()}
+    want = set()
+    for race in range(1, 6):
+        totals = {d: sum(p for r, p in won.items() if r <= race) for d, won in points.items() if min(won) <= race}
+        want |= {(2020, race, d, float(t)) for d, t in totals.items() if t == max(totals.values())}
+    assert got == want
 
 
 def test_running_sum_matches_plain_window(spark):
