@@ -89,9 +89,9 @@ class Rule:
 def _keyword(phrase: str) -> bytes:
     """The longest plain text that a pattern cannot match without."""
     plain = re.sub(r"licen\[sc\]e", "licen|", phrase)
-    while (cut := re.sub(r"\([^()]*\)\??|\[[^\]]*\]\??|.\?", "|", plain)) != plain:
+    while (cut := re.sub(r"\([^()]*\)\??", "|", plain)) != plain:
         plain = cut
-    return max(plain.split("|"), key=len).strip().encode()
+    return max(re.sub(r"\[[^\]]*\]\??|.\?", "|", plain).split("|"), key=len).strip().encode()
 
 
 def build_rules() -> list[Rule]:

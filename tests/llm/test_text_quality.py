@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.license_rules import GATES, build_rules
+from strata.llm.license_rules import GATES, LICENSES, build_rules
 from strata.llm.licenses import PHRASES, detect, scan_licenses, words_of
 from strata.llm.quality_classifier import score_quality
 from strata.llm.quality_rules import judge_quality, learn_rules, text_statistics
@@ -20,6 +20,8 @@ LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
     ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl-3", "identifier"),
     ("see https://creativecommons.org/licenses/by/4.0/", "cc-by", "address"),
     ("This work is CC BY-NC-SA 4.0.", "cc-by-nc-sa", "name"),
+    ("This work is CC BY-NC-ND 4.0.", "cc-by-nc-nd", "name"),
+    ("Released under CC BY-ND 4.0", "cc-by-nd", "grant"),
 ])
 def test_longest_license_signature_wins(text, label, form):
     assert [d[:2] for d in detect(words_of(text))] == [(label, form)]
@@ -33,6 +35,28 @@ def test_license_keywords_and_gates_let_matches_through():
         assert matching and all(r.keyword in words for r in matching) and any(gate in words for gate in GATES)
 
 
+def spellings(pattern):
+    """Every text that a pattern of plain text, groups, character sets and question marks matches."""
+    part = re.search(r"\(\?:([^()]*)\)\??|\[([^]]*)\]\??|([^()])\?", pattern)
+    if part is None:
+        return {pattern}
+    group, letters, letter = part.groups()
+    choices = [*(group.split("|") if group is not None else letters or letter), *([""] if part[0].endswith("?") else [])]
+    return set().union(*(spellings(pattern[:part.start()] + choice + pattern[part.end():]) for choice in choices))
+
+
+def test_every_spelling_of_a_license_passes_gates_and_keywords():
+    rules = {(rule.label, rule.form): rule for rule in build_rules()}
+    for line in LICENSES.strip().splitlines():
+        label, identifier, name, address = line.split(" | ")
+        for form, start, pattern in (("identifier", "spdx license identifier ", identifier), ("address", "https ", address),
+                                     ("grant", "released under ", name), ("reference", "see ", name), ("name", "", name)):
+            for text in spellings(pattern):
+                words, rule = (start + text).encode(), rules[label, form]
+                assert rule.pattern.fullmatch(words) and rule.keyword in words, (label, form, words)
+                assert any(gate in words for gate in GATES), words
+
+
 def test_license_places_match_a_plain_search(odd_docs, no_docs, spark, small_dir):
     docs = odd_docs.select("doc_id", "text").where("doc_id <> 5").union(
         spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("doc_id + 1000", "text"))
