@@ -3,7 +3,7 @@
 A hash table projects unit vectors on a few random Gaussian directions and cuts each projection into cells; the cells together
 are a bucket. A query's neighbour lies most likely in the query's own bucket, then in those whose cells are
 nearest to the query's projections. Each table's buckets are visited in this order until they have given a set share of the
-rows; what the tables give is merged, and the exact cosine ranks it.
+rows, and some hundred at least; what the tables give is merged, and the exact cosine ranks it.
 
 Rows and queries are dealt into blocks, and each pair of a row block and a query block is one task's work, so
 a task's memory does not depend on how many rows there are or how many are alike.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class HashTables:
-    """How vectors are hashed and searched. ``share`` of a block's rows are visited in each of the ``tables``.
+    """How vectors are hashed and searched. ``share`` of a block's rows are visited in each of the ``tables``, and more than
+    ``least`` rows if the block has them.
 
     With these values at least nine in ten true neighbours are found even among independent random
     vectors, which have no structure to go by; where neighbours are close, a far smaller share does."""
@@ -30,6 +31,7 @@ class HashTables:
     directions: int = 8
     width: float = 2.5
     share: float = 0.2
+    least: int = 256
     seed: int = 1
 
     def cells(self, unit: np.ndarray) -> np.ndarray:
@@ -51,7 +53,7 @@ class HashTables:
             order = np.argsort(miss, axis=1)
             before = np.cumsum(size[order], axis=1) - size[order]
             visited = np.zeros(miss.shape, bool)
-            np.put_along_axis(visited, order, before < self.share * len(rows), axis=1)
+            np.put_along_axis(visited, order, (before < self.share * len(rows)) | (before <= self.least), axis=1)
             met |= visited[:, bucket.ravel()]
         return met
 
@@ -65,6 +67,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.diff(values, prepend=values[:1] - 1))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tables: HashTables = HashTables(),
                        block_rows: int = 16384, query_rows: int = 4096) -> DataFrame:
     """For every row of ``vectors`` (vec_id, embedding) that meets ``is_query`` its ``count`` nearest other rows.
@@ -72,7 +79,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tab
     Columns: query_id, rank (from 1), vec_id, score (the cosine, in double precision), nearest first and
     ties by the smaller vec_id. Null and zero vectors and those with null or non-finite
     components take no part, and vectors of different lengths are never compared. Rows that repeat a vec_id count as one
-    candidate with the best of their scores, and are no neighbours of each other."""
+    candidate with the best of their scores, and are no neighbours of each other. A query has fewer than ``count`` neighbours
+    only if there are no more candidates."""
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                             F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query")
@@ -90,13 +98,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tab
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if queries.num_rows and rows.num_rows:
+            rows = rows.sort_by("vec_id")
             ids, query_ids = rows.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
             x, y = (_unit(_vectors(t.column("embedding"), t.num_rows)) for t in (rows, queries))
             for start in range(0, len(y), 256):
                 some = y[start:start + 256]
                 for query_id, query, met in zip(query_ids[start:], some, tables.candidates(x, some)):
                     near = np.flatnonzero(met & (ids != query_id))
+                    first = _run_starts(ids[near])
+                    if len(first) < count:
+                        near = np.flatnonzero(ids != query_id)
+                        first = _run_starts(ids[near])
                     score = (x[near] * query).sum(axis=1)
+                    if len(first) < len(near):
+                        near, score = near[first], np.maximum.reduceat(score, first)
                     if len(near) > count:
                         best = score >= np.partition(score, -count)[-count]
                         near, score = near[best], score[best]

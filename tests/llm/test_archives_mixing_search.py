@@ -105,6 +105,13 @@ def test_neighbours_of_odd_vectors(spark):
             (9, [float("nan"), 1.0]), (10, [1.0, 0.0, 0.0]), (11, [float("inf"), 1.0]), (12, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = nearest_neighbours(vectors, F.col("vec_id") % 5 == 0, count=2).orderBy("query_id", "rank").collect()
-    assert [r[:3] for r in map(tuple, found) if r[0] == 0] == [(0, 1, 3), (0, 2, 4)]
-    assert {r.query_id for r in found} <= {0, 5}
+    assert [tuple(r)[:3] for r in found] == [(0, 1, 3), (0, 2, 4), (5, 1, 0), (5, 2, 3)]
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_are_complete_where_one_id_has_most_rows(spark):
+    """Made-up vectors: 400 rows of id 1 lie at the query, and seven other ids on the far side."""
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, k / 1e6]) for k in range(400)] + [(k, [-1.0, float(k)]) for k in range(2, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, F.col("vec_id") == 0, count=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 8, 7, 6, 5]
