@@ -20,7 +20,7 @@ default 40 bands of 6 coordinates; more similar ones still less often.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,16 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.sketches import band_keys, sketch_sets
-from strata.llm.text import chunks, shingle_sets
+from strata.llm.text import chunks, columns_ddl, shingle_sets
 from strata.session import ensure_checkpoint_dir
 
 PARITY_BITS = 2048
 
 
-def _sketched(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (a digest of the set, null if empty), bands."""
+def _sketched(docs: DataFrame, width: int, bands: int, rows: int, carried: Sequence[str]) -> DataFrame:
+    """doc_id, the ``carried`` columns, n_shingles, set_key (a digest of the set, null if empty), bands."""
+    names = ["doc_id", *carried]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,11 +52,11 @@ def _sketched(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32),
                                                  pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes), pa.array(digests, pa.binary()), lists],
-                    ["doc_id", "n_shingles", "set_key", "bands"])
+                    [*map(part.column, names), pa.array(sizes), pa.array(digests, pa.binary()), lists],
+                    [*names, "n_shingles", "set_key", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+    return texts.mapInArrow(
+        run, f"{columns_ddl(texts.select(names))}, n_shingles long, set_key binary, bands array<long>")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -141,8 +143,8 @@ def _possible(members: DataFrame, percent: int, block_rows: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                          bands: int = 40, band_rows: int = 6) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
+                          bands: int = 40, band_rows: int = 6, carried: Sequence[str] = ()) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, the columns named in ``carried``, n_shingles, component_id, kept.
 
     Documents are linked when the Jaccard similarity of their shingle sets is at
     least ``percent`` / 100. ``component_id`` is the smallest doc_id that links
@@ -151,7 +153,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     repeat a doc_id count as one document with several texts. Other columns are
     ignored; an empty table gives an empty result."""
     ensure_checkpoint_dir(docs.sparkSession)
-    sketched = _sketched(docs, shingle_words, bands, band_rows).checkpoint()
+    sketched = _sketched(docs, shingle_words, bands, band_rows, carried).checkpoint()
     nodes = (sketched.where("set_key is not null").groupBy("set_key")
              .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
     placed = nodes.select("id", "n", F.posexplode("bands").alias("band", "key"))
@@ -182,6 +184,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     grouped = nodes.select("set_key", "id").join(labels, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
-    found = (sketched.select("doc_id", "n_shingles", "set_key").join(grouped, "set_key", "left")
-             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    found = (sketched.select("doc_id", *carried, "n_shingles", "set_key").join(grouped, "set_key", "left")
+             .select("doc_id", *carried, "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -112,6 +112,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, most_tokens
     most = np.array([most_tokens, most_documents or most_tokens, most_attention or most_tokens ** 2], float)
     groups = max(1, round(docs.count() / group_documents))
     pieces = token_pieces(docs, tokenizer, end_id, most_tokens).withColumn(
-        "pack", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+        "pack", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups)))
     return pieces.groupBy("pack").applyInArrow(
         _packer(most, np.array(weights), rule), PIECES + ", sequence_id long, offset long")

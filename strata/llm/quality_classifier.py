@@ -8,7 +8,7 @@ count, sum and sum of products of each class, which the tasks add up over all la
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import LOWER, SPACES, chunks, text_bytes, word_hashes, word_starts
+from strata.llm.text import LOWER, SPACES, chunks, columns_ddl, text_bytes, word_hashes, word_starts
 from strata.session import ensure_checkpoint_dir
 
 FEATURES = ("log_words", "chars_per_word", "symbols", "bars", "exclamations", "capitals", "digits",
@@ -60,17 +60,19 @@ def text_features(column: pa.Array) -> np.ndarray:
         share(seen[:, 10], many), share(equal_words(1), many), share(equal_words(2), many)])
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """(doc_id, features) for every row, from its whole text; a null text counts as empty."""
+def with_features(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, the ``carried`` columns, features) for every row, from its whole text; a null text counts as empty."""
+    names = ["doc_id", *carried]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 x = text_features(part.column("text"))
                 lists = pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "features"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, names), lists], [*names, "features"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, features array<double>")
+    return texts.mapInArrow(run, f"{columns_ddl(texts.select(names))}, features array<double>")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -141,21 +143,21 @@ def fit_quality(features: DataFrame, labels: DataFrame, shrinkage: float = 0.1)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.3,
-                  shrinkage: float = 0.1) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, held_out, score, predicted.
+                  shrinkage: float = 0.1, carried: Sequence[str] = ()) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, the columns named in ``carried``, held_out, score, predicted.
 
     ``held_out`` is a condition on doc_id; rows that meet it are scored but never learned from. Only the text
     enters a score. ``predicted`` is 1 from ``threshold`` up. Empty and null texts are scored like
     any other; an empty table gives an empty result."""
     ensure_checkpoint_dir(docs.sparkSession)
-    features = with_features(docs).withColumn("held_out", held_out).checkpoint()
+    features = with_features(docs, carried).withColumn("held_out", held_out).checkpoint()
     model = fit_quality(features.where(~F.col("held_out")), labels, shrinkage)
+    names = ["doc_id", *carried, "held_out"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = model.score(_matrix(batch.column("features")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(scores)],
-                                             ["doc_id", "held_out", "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(scores)], [*names, "score"])
 
-    scored = features.mapInArrow(run, "doc_id long, held_out boolean, score double")
+    scored = features.mapInArrow(run, f"{columns_ddl(features.select(names))}, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -11,6 +11,7 @@ bin, so what reaches the driver has a fixed size.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,16 +38,16 @@ def _count_of(column: str, characters: str) -> Column:
     return (F.length(column) - F.length(F.translate(column, characters, ""))).cast("long")
 
 
-def text_statistics(docs: DataFrame, window: int = 8) -> DataFrame:
+def text_statistics(docs: DataFrame, window: int = 8, carried: Sequence[str] = ()) -> DataFrame:
     """Counts per row of ``docs`` (doc_id, text), over whole texts; a null text counts as empty.
 
     n_words (runs without white space), word_chars (characters in them), n_symbols,
     n_capitals, n_exclamations, n_dup_lines (non-blank lines equal to an earlier line) and
     n_repeat_words (words inside any run of ``window`` words that occurs twice or
-    more in the text, the first occurrence included)."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    more in the text, the first occurrence included). The columns named in ``carried`` come along."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, F.coalesce("text", F.lit("")).alias("text"))
     counted = texts.select(
-        "doc_id",
+        "doc_id", *carried,
         F.length(F.translate("text", WHITE_SPACE, "")).cast("long").alias("word_chars"),
         _count_of("text", SYMBOLS).alias("n_symbols"),
         _count_of("text", CAPITALS).alias("n_capitals"),
@@ -54,7 +55,7 @@ def text_statistics(docs: DataFrame, window: int = 8) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"),
         F.split(F.btrim("text", F.lit(WHITE_SPACE)), r"[ \t-\r]+").alias("words"))
     n_words = F.when(F.col("word_chars") == 0, 0).otherwise(F.size("words")).cast("long")
-    counts = ["doc_id", "word_chars", "n_symbols", "n_capitals", "n_exclamations"]
+    counts = ["doc_id", *carried, "word_chars", "n_symbols", "n_capitals", "n_exclamations"]
     hashed = counted.select(
         *counts, n_words.alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -183,8 +184,8 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, least_words: int = 20,
-                  most_repeated_percent: int = 30) -> DataFrame:
-    """Per row of ``docs`` its statistics, base_failed, rule and kept.
+                  most_repeated_percent: int = 30, carried: Sequence[str] = ()) -> DataFrame:
+    """Per row of ``docs`` its statistics, the columns named in ``carried``, base_failed, rule and kept.
 
     base_failed: fewer than ``least_words`` words, or more than
     ``most_repeated_percent`` percent of them in repeated runs. ``rule`` is the number of
@@ -193,7 +194,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, least_words: int = 20,
     is true for a document that neither rejects. Empty and null texts fail; an empty
     table gives an empty result."""
     ensure_checkpoint_dir(docs.sparkSession)
-    statistics = text_statistics(docs).checkpoint()
+    statistics = text_statistics(docs, carried=carried).checkpoint()
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     rules = learn_rules(statistics.where(~failed), labels)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 20
 
@@ -54,6 +55,11 @@ def chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES
         start = stop
 
 
+def columns_ddl(rows: DataFrame) -> str:
+    """The columns of ``rows`` as a schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and where each text starts (one entry more than rows); nulls are empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
