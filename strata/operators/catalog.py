@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,13 +130,14 @@ def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
     spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{_q(name)}")
 
 
-def drop_partitions(spark: SparkSession, name: str, column: str, values: Iterable) -> bool:
+def drop_partitions(spark: SparkSession, name: str, column: str, values: Iterable, at_once: int = 500) -> bool:
     """Remove the named partitions if the table and partitions exist, in
-    one statement. Returns False, doing nothing, when the table is absent."""
+    statements of ``at_once`` partitions each. ``values`` may be an iterator;
+    it is never held whole. Returns False, doing nothing, when the table is absent."""
     if not spark.catalog.tableExists(name):
         return False
-    specs = ", ".join(f"PARTITION ({column} = {_lit(v)})" for v in values)
-    if specs:
+    for some in batched(values, at_once):
+        specs = ", ".join(f"PARTITION ({column} = {_lit(v)})" for v in some)
         spark.sql(f"ALTER TABLE {_q(name)} DROP IF EXISTS {specs}")
     return True
 

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,14 @@ def test_insert_matches_by_position(spark, scratch):
     assert (row["a"], row["b"]) == ("x", "y")
 
 
+def test_drop_partitions_bounds_each_statement():
+    statements = []
+    session = SimpleNamespace(catalog=SimpleNamespace(tableExists=lambda name: True), sql=statements.append)
+    assert catalog.drop_partitions(session, "db.results", "race_id", iter(range(1201)))
+    assert [s.count("PARTITION (") for s in statements] == [500, 500, 201]
+    assert "(race_id = 0)" in statements[0] and "(race_id = 1200)" in statements[2]
+
+
 def test_drop_partitions_skips_missing_table(spark):
     assert catalog.drop_partitions(spark, "no_such_db_xyz.results", "race_id", [1]) is False
 
