@@ -10,13 +10,24 @@ from strata.llm.mixing import plan_mixture, words_taken
 from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.packing import pack_documents
+from strata.llm.periodic_runs import periodic_runs
 from strata.llm.quality_classifier import score_quality
 from strata.llm.quality_rules import judge_quality
 from strata.llm.token_counts import section_token_counts
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.tokens import tokenizer_file
+from strata.llm.url_filters import UrlRule, judge_urls
 from strata.llm.warc import page_records, read_archives, write_archives
 
+#: Rules for urls: verdict, host with its subdomains, start of the path.
+URL_RULES = [
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -86,3 +97,23 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "rule")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: how many, the longest one, and checksums of all runs and of the text without
+    repeats."""
+    best = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("back"), (-run["period"]).alias("short"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    found = periodic_runs(docs).withColumn("best", best)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.back")).alias("start"),
+        F.col("best.length").alias("length"), (-F.col("best.short")).alias("period"),
+        F.expr("1000 * best.length div -best.short").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words")
+
+
+def url_report(pages: DataFrame) -> DataFrame:
+    """Whether each page's url is allowed: by the longest rule that fits it, else by the links of its host."""
+    return judge_urls(pages, URL_RULES)
