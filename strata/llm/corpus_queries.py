@@ -13,6 +13,7 @@ from strata.llm.packing import pack_documents
 from strata.llm.periodic_runs import periodic_runs
 from strata.llm.quality_classifier import score_quality
 from strata.llm.quality_rules import judge_quality
+from strata.llm.search import rank_documents
 from strata.llm.token_counts import section_token_counts
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.tokens import tokenizer_file
@@ -99,6 +100,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "kept", "rule")
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), count=10)
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """Periodic runs of words in each document: how many, the longest one, and checksums of all runs and of the text without
     repeats."""
