@@ -87,11 +87,14 @@ def read_token_file(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Documents in order with their ids; ``before`` counts the ids of the same part that precede them."""
+    """Documents in order with their ids; ``before`` counts the ids of the same part that precede them.
+
+    Each part ends with a row whose ``before`` is -1. Its ``ids`` are the different ids of the part, then how often each occurs."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, before = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        counts = np.zeros(0, np.int64)
         for batch in batches:
             for some in chunks(batch):
                 ids = [encode(text or "") + end for text in some.column("text").to_pylist()]
@@ -101,27 +104,29 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                      some.column("doc_id"), pa.array(sizes), pa.array(ids, pa.binary())],
                     ["part", "before", "doc_id", "n_tokens", "ids"])
                 before += int(sizes.sum())
+                new = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+                new[:len(counts)] += counts
+                counts = new
+        used = np.flatnonzero(counts)
+        table = np.concatenate([used, counts[used]]).astype("<i8").tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([-1]), pa.array([None], pa.int64()), pa.array([0]),
+                                          pa.array([table], pa.binary())], ["part", "before", "doc_id", "n_tokens", "ids"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
             .sortWithinPartitions("doc_id", "text")
             .mapInArrow(run, "part long, before long, doc_id long, n_tokens long, ids binary"))
 
 
-def _count_ids(encoded: DataFrame) -> Codebook:
-    """The code for how often each id occurs in the whole corpus."""
+def _codebook(id_counts: DataFrame) -> Codebook:
+    """The code for how often each id occurs in the whole corpus, from the counts of all parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
         for batch in batches:
-            for some in chunks(batch, "ids", 1 << 23):
-                ids = np.frombuffer(b"".join(some.column("ids").to_pylist()), "<u4")
-                new = np.bincount(ids, minlength=len(counts))
-                new[:len(counts)] += counts
-                counts = new
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+            for table in batch.column("ids").to_pylist():
+                used, counts = np.frombuffer(table, "<i8").reshape(2, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts)], ["id", "n"])
 
-    found = encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = id_counts.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     return Codebook.from_counts(found["id"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
 
 
@@ -135,8 +140,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     folder = folder or output_folder(spark, "token-files")
     staged = new_run_folder(spark, "token-ids")
     _encoded(docs, tokenizer, end_id).write.parquet(staged)
-    encoded = spark.read.parquet(staged)
-    codebook = _count_ids(encoded)
+    encoded = spark.read.parquet(staged).where("before >= 0")
+    codebook = _codebook(spark.read.parquet(staged).where("before < 0"))
     totals = encoded.groupBy("part").agg(F.max(F.col("before") + F.col("n_tokens")).alias("n")).orderBy("part").collect()
     base, position = {}, 0
     for part, count in totals:

@@ -18,6 +18,9 @@ _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _SPLIT = re.compile(r" (?=\S)")
 _NEAR_BREAK = re.compile(r"\A\n|\s\s|\n\Z")
 
+#: Marks that tokenizers keep apart from a letter before them, however many follow each other.
+_MARKS = ".,;:!?#$%&*"
+
 #: Letters below this one are composed and have a lower-case form of one letter.
 _LATIN_END = "\u0130"
 
@@ -35,7 +38,7 @@ def _kind(config: dict) -> str:
     """spaced: a part takes the space before it along. plain: white space is dropped. whole: neither is sure."""
     before = config.get("pre_tokenizer") or {}
     steps = before.get("pretokenizers", [before])
-    if any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"]
+    if any(set(_MARKS + " ") & set(t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"]
            for t in config.get("added_tokens") or []) or config.get("truncation") or config["model"].get("dropout"):
         return "whole"
     if steps[0].get("type") == "ByteLevel" and steps[0].get("use_regex") and not steps[0].get("add_prefix_space"):
@@ -47,7 +50,7 @@ def _kind(config: dict) -> str:
 class _Parts(dict):
     """Ids by part of a text, computed at the first look-up.
 
-    Letters, one mark after them and a line break are separate for these tokenizers, so a new
+    Letters, marks after them and a line break are separate for these tokenizers, so a new
     part is put together from smaller ones where it can be, and a word of Latin letters
     goes straight to the merge rules. A full cache stays as it is: frequent parts come early."""
 
@@ -61,14 +64,13 @@ class _Parts(dict):
         self.line_start = self
 
     def __missing__(self, part: str) -> bytes:
-        head, mark = part[:-1], part[-1:]
         if part.isalpha() and (part.isascii() or max(part) < _LATIN_END):
             word = part.lower() if self._lower else part
             if not word.isascii():
                 word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
             ids = array("I", [t.id for t in self._merge(self._space + word)]).tobytes()
-        elif mark in (".", ",") and head[-1:].lower().isalpha():
-            ids = self[head] + self.line_start[mark]
+        elif (word := part.rstrip(_MARKS)) != part and word[-1:].lower().isalpha():
+            ids = self[word] + self.line_start[part[len(word):]]
         elif part.count("\n") == 1 and not _NEAR_BREAK.search(part):
             head, tail = part.split("\n")
             ids = self[head] + self.line_start["\n"] + self.line_start[tail]
