@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Cosines are ranked in steps of one over this, well above their rounding errors.
+_LEVELS = 1e12
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -77,7 +80,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tab
     """For every row of ``vectors`` (vec_id, embedding) that meets ``is_query`` its ``count`` nearest other rows.
 
     Columns: query_id, rank (from 1), vec_id, score (the cosine, in double precision), nearest first and
-    ties by the smaller vec_id. Null and zero vectors and those with null or non-finite
+    ties by the smaller vec_id. Scores that differ by less than their rounding errors, as those of vectors of one direction do, are
+    ties. Null and zero vectors and those with null or non-finite
     components take no part, and vectors of different lengths are never compared. Rows that repeat a vec_id count as one
     candidate with the best of their scores, and are no neighbours of each other. A query has fewer than ``count`` neighbours
     only if there are no more candidates."""
@@ -96,7 +100,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tab
         F.pmod(dealt, F.lit(query_blocks)).cast("int").alias("part"))
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
+        found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
         if queries.num_rows and rows.num_rows:
             rows = rows.sort_by("vec_id")
             ids, query_ids = rows.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
@@ -110,18 +114,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tab
                         near = np.flatnonzero(ids != query_id)
                         first = _run_starts(ids[near])
                     score = (x[near] * query).sum(axis=1)
+                    level = np.round(score * _LEVELS).astype(np.int64)
                     if len(first) < len(near):
-                        near, score = near[first], np.maximum.reduceat(score, first)
+                        near, score, level = near[first], np.maximum.reduceat(score, first), np.maximum.reduceat(level, first)
                     if len(near) > count:
-                        best = score >= np.partition(score, -count)[-count]
-                        near, score = near[best], score[best]
-                    order = np.lexsort((ids[near], -score))[:count]
-                    found.append((np.full(len(order), query_id), ids[near[order]], score[order]))
-        return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
+                        best = level >= np.partition(level, -count)[-count]
+                        near, score, level = near[best], score[best], level[best]
+                    order = np.lexsort((ids[near], -level))[:count]
+                    found.append((np.full(len(order), query_id), ids[near[order]], level[order], score[order]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "level", "score"])
 
     keys = ["size", "block", "part"]
     near = queries.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(
-        search, "query_id long, vec_id long, score double")
-    best = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        search, "query_id long, vec_id long, level long, score double")
+    best = near.groupBy("query_id", "vec_id").agg(F.max("level").alias("level"), F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("level"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -1,8 +1,8 @@
 """Ranked lexical search: the best documents for each of a set of queries, exactly.
 
 Documents are searched where they lie, a few thousand at a time. For each such shard a task builds posting lists whose documents
-are ordered by similarity and cut into small blocks. Each block has a summary: for every term the greatest impact it has in any
-of the block's documents. A query goes through the lists of its terms, weightiest first, and skips a block only if its summary
+are ordered by similarity and cut into small blocks. Each block has a summary: for every term that is asked for together with the
+list's term, the greatest impact it has in any of the block's documents. A query goes through the lists of its terms, weightiest first, and skips a block only if its summary
 shows that no document in it can reach the query's best so far. Only each task's best documents are shuffled.
 """
 
@@ -104,10 +104,19 @@ def _measure(docs: DataFrame, vocabulary: np.ndarray) -> _Collection:
     return _Collection(documents, total, np.floor(1000 * np.log((2 * documents + 2) / (2 * holding + 1))).astype(np.int64))
 
 
+def _companions(terms_of: list[np.ndarray], terms: int) -> list[np.ndarray]:
+    """For each term, all terms of the queries that hold it."""
+    holders: list[list[np.ndarray]] = [[] for _ in range(terms)]
+    for query in terms_of:
+        for term in query:
+            holders[term].append(query)
+    return [np.unique(np.concatenate(queries)) for queries in holders]
+
+
 class _Shard:
     """An index of some documents: impacts by document and term, and posting lists in blocks of similar documents."""
 
-    def __init__(self, impacts: np.ndarray, weights: np.ndarray):
+    def __init__(self, impacts: np.ndarray, weights: np.ndarray, companions: list[np.ndarray]):
         # Similar documents fall on the same side of most random planes, so they are neighbours in this order.
         planes = np.random.default_rng(7).standard_normal((len(weights), 12)).astype(np.float32)
         sides = (impacts * weights.astype(np.float32)) @ planes
@@ -115,6 +124,7 @@ class _Shard:
         self.order = np.argsort(code, kind="stable")
         self.impacts = impacts[self.order]
         self.weights = weights
+        self.companions = companions
         self.greatest = self.impacts.max(axis=0).astype(np.int64) * weights
         self.blocks: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
@@ -123,7 +133,8 @@ class _Shard:
         if term not in self.blocks:
             docs = np.flatnonzero(self.impacts[:, term])
             starts = np.arange(0, len(docs), _BLOCK_DOCS)
-            self.blocks[term] = docs, starts, np.maximum.reduceat(self.impacts[docs], starts, axis=0)
+            self.blocks[term] = docs, starts, np.maximum.reduceat(
+                self.impacts[np.ix_(docs, self.companions[term])], starts, axis=0)
         return self.blocks[term]
 
     def best(self, terms: np.ndarray, count: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +149,7 @@ class _Shard:
             if rest[i] < least:
                 break
             docs, starts, summaries = self._list(int(term))
-            hopeful = summaries[:, terms].astype(np.int64) @ weights >= least
+            hopeful = summaries[:, np.searchsorted(self.companions[term], terms)].astype(np.int64) @ weights >= least
             docs = docs[np.repeat(hopeful, np.diff(np.append(starts, len(docs))))]
             docs = docs[scores[docs] == 0]
             scores[docs] = self.impacts[np.ix_(docs, terms)].astype(np.int64) @ weights
@@ -171,8 +182,9 @@ def _search(docs: DataFrame, queries: _Queries, count: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[list[tuple]] = [[] for _ in terms_of]
+        companions = _companions(terms_of, len(vocabulary))
         for ids, impacts in shards(batches):
-            shard = _Shard(impacts, collection.weights)
+            shard = _Shard(impacts, collection.weights, companions)
             for query, terms in enumerate(terms_of):
                 least = -best[query][-1][0] if len(best[query]) == count else 1
                 places, scores = shard.best(terms, count, least)

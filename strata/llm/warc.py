@@ -142,7 +142,9 @@ def write_archives(pages: DataFrame, least_revisit_bytes: int = 0, folder: str |
 
     The payload is the html in UTF-8, empty if null. Of pages with equal payloads of at least
     ``least_revisit_bytes`` bytes the one with the smallest page_id is stored as a response, the others as revisits
-    that refer to it. ``folder`` is a URI, by default a new folder in the shared storage."""
+    that refer to it. Pages without a page_id are archived too; among copies they are revisits, unless none has an id. Of pages that
+    share the smallest page_id of a payload each is a response. An empty table writes no file. ``folder`` is a URI, by default a
+    new folder in the shared storage."""
     spark = pages.sparkSession
     folder = folder or output_folder(spark, "archives")
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -150,8 +152,8 @@ def write_archives(pages: DataFrame, least_revisit_bytes: int = 0, folder: str |
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     key = F.struct(F.sha2(F.col("html").cast("binary"), 256).alias("hash"), F.octet_length("html").alias("size"))
     copies = (rows.where(F.octet_length("html") >= least_revisit_bytes).groupBy(key.alias("key"))
-              .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).where("first_id < last_id"))
-    known = rows.withColumn("key", key).join(copies.drop("last_id"), "key", "left").select(
+              .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).where("pages > 1"))
+    known = rows.withColumn("key", key).join(copies.drop("pages"), "key", "left").select(
         "page_id", "url", "html", F.coalesce("first_id", "page_id").alias("first_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,5 +214,5 @@ def read_archives(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
 def page_records(records: DataFrame) -> DataFrame:
     """Records that :func:`write_archives` made, by page: page_id, payload_bytes, payload_digest, record_type, refers_to."""
     return records.select(
-        F.substring_index("record_id", ":", -1).cast("long").alias("page_id"), "payload_bytes", "payload_digest",
-        "record_type", F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"))
+        F.substring_index("record_id", ":", -1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.substring_index("refers_to", ":", -1).try_cast("long").alias("refers_to"))

@@ -115,3 +115,20 @@ def test_neighbours_are_complete_where_one_id_has_most_rows(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_neighbours(vectors, F.col("vec_id") == 0, count=5).orderBy("rank").collect()
     assert [r.vec_id for r in found] == [1, 8, 7, 6, 5]
+
+
+def test_vectors_of_one_direction_tie(spark):
+    """Made-up vectors: multiples of one vector, whose cosines differ only in the last digits."""
+    vectors = spark.createDataFrame([(k, [0.1 * f, 0.7 * f, -0.3 * f]) for k, f in enumerate([1, 3, 0.7, 11, 1.3, 7, 0.9])],
+                                    "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, F.col("vec_id") == 0, count=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
+def test_archived_pages_without_an_id(spark):
+    pages = spark.createDataFrame([(None, "u", "same"), (3, "u", "same"), (None, None, None), (3, "u", "other")],
+                                  "page_id long, url string, html string")
+    found = page_records(read_archives(write_archives(pages)))
+    assert sorted((str(r.page_id), r.record_type, r.payload_bytes) for r in found.collect()) == [
+        ("3", "response", 4), ("3", "response", 5), ("None", "response", 0), ("None", "revisit", 4)]
+    assert page_records(read_archives(write_archives(pages.limit(0)))).count() == 0

@@ -42,3 +42,13 @@ def test_run_packs_what_is_left(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.count() > 0
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_stages_on_clashing_names_and_empty_tables(spark, small_dir):
+    """Made-up columns that bear names which the stages use themselves."""
+    names = ["chosen_key", "chosen_id", "row_key", "rest", "mix_times"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(80).select("*", *(F.lit(1).alias(n) for n in names)).checkpoint()
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, small_dir)
+        assert name == "packing" or kept.columns == docs.columns
+        assert kept.count() > 0 and stage(spark, docs.limit(0), small_dir).count() == 0
