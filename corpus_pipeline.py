@@ -37,8 +37,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id and key are in ``chosen`` (doc_id, row_key)."""
     chosen = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("row_key").alias("chosen_key")).distinct()
-    same = (_row_key() == F.col("chosen_key")) & F.col("doc_id").cast("long").eqNullSafe(F.col("chosen_id"))
-    return docs.join(chosen, same, "left_semi")
+    same = (_row_key() == F.col("c.chosen_key")) & F.col("doc_id").cast("long").eqNullSafe(F.col("c.chosen_id"))
+    return docs.alias("d").join(chosen.alias("c"), same, "left_semi")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

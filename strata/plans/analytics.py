@@ -152,9 +152,9 @@ def season_points_progression(clean: DataFrame, races: DataFrame) -> DataFrame:
     """Running season points of every driver after each of their races.
 
     Races are ordered by date, then id. The running total is computed per
-    (season, driver) in two phases split by race month, so a driver who
-    holds a large share of a season's results is still spread over up to
-    twelve tasks.
+    (season, driver) in two phases split by calendar month, so a driver who
+    holds a large share of a season's results is still spread over a task
+    for each month. A season may run past New Year.
     """
     joined = clean.select("raceId", "driverId", "points").join(
         races.select("raceId", "year", "date"), "raceId", "inner"
@@ -169,15 +169,16 @@ def season_points_progression(clean: DataFrame, races: DataFrame) -> DataFrame:
     )
     return running_sum(
         rows, ["race_year", "driver_id"], ["race_date", "race_id"], "points",
-        F.month("race_date"), "cumulative_points",
+        F.year("race_date") * 12 + F.month("race_date"), "cumulative_points",
     ).select("race_year", "race_id", "race_date", "driver_id", "points", "cumulative_points")
 
 
-# Levels of race blocks within a season; blocks of the last hold 2^20 races.
-BLOCK_LEVELS = 21
+def _block_levels(season_races: Column) -> Column:
+    """The levels of race blocks of a season: 0 for single races, up to one that holds the season."""
+    return F.sequence(F.lit(0), F.ceil(F.log2(season_races)).cast("int"))
 
 
-def _covering_blocks(start: Column, end: Column) -> Column:
+def _covering_blocks(start: Column, end: Column, levels: Column) -> Column:
     """The fewest aligned blocks of 1, 2, 4... races that together cover the
     races from ``start`` up to, but not including, ``end``."""
     def at_level(level: Column) -> Column:
@@ -187,7 +188,6 @@ def _covering_blocks(start: Column, end: Column) -> Column:
         return F.array(F.when((first < last) & (first % 2 == 1), block[0]),
                        F.when((first < last) & (last % 2 == 1), block[1]))
 
-    levels = F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))
     return F.filter(F.flatten(F.transform(levels, at_level)), lambda block: block.isNotNull())
 
 
@@ -216,9 +216,10 @@ def championship_leader_after_race(clean: DataFrame, races: DataFrame) -> DataFr
         .join(numbered, ["race_year", "race_id"])
         .withColumn("until", F.coalesce(following, "season_races"))
         .select("race_year", "driver_id", "total",
-                F.explode(_covering_blocks(F.col("race_number"), F.col("until"))).alias("block"))
+                F.explode(_covering_blocks(F.col("race_number"), F.col("until"), _block_levels(F.col("season_races"))))
+                .alias("block"))
     )
-    containing = F.transform(F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1)), lambda level: F.struct(
+    containing = F.transform(_block_levels(F.col("season_races")), lambda level: F.struct(
         level.alias("level"), F.floor(F.col("race_number") / F.pow(F.lit(2.0), level)).alias("number")))
     lookups = numbered.select("race_year", "race_id", F.explode(containing).alias("block"))
     best = totals.groupBy("race_year", "block").agg(F.max("total").alias("best"))

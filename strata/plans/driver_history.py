@@ -320,13 +320,13 @@ def purge_driver_history_report(spark: SparkSession, tables_dir: str,
                                 now: _dt.datetime | None = None,
                                 allow_short_retention: bool = False) -> DataFrame:
     """Purge history older than the retention period (by default a year
-    before the last delivery's commit) and list which versions remain
-    readable. The current state is unchanged."""
+    before the last delivery's commit), remove its rows from storage, and
+    list which versions remain readable. The current state is unchanged."""
     table = _history(spark, tables_dir, "purge_driver_history")
     if now is None:
         last = table.history().select("committed_at").first()[0]
         now = last + _dt.timedelta(days=1)
-    table.purge(retain_hours, now, allow_short_retention)
+    table.purge(retain_hours, now, allow_short_retention, discard_rows=True)
     return table.readable_versions()
 
 

@@ -114,3 +114,13 @@ def test_running_max_matches_plain_window(spark):
     want = df.withColumn("run", F.max("v").over(Window.partitionBy("k").orderBy("d", "i")))
     key = lambda r: (r["k"], r["d"], r["i"], r["v"], r["run"])
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+
+
+def test_season_may_run_past_new_year(spark):
+    clean = spark.createDataFrame([(1, 7, 5.0), (2, 7, 10.0), (2, 8, 12.0)], "raceId BIGINT, driverId BIGINT, points DOUBLE")
+    races = spark.createDataFrame([(1, "2021-01-10"), (2, "2020-11-08")], "raceId BIGINT, date STRING").selectExpr(
+        "raceId", "2020 AS year", "CAST(date AS DATE) AS date")
+    totals = analytics.season_points_progression(clean, races).where("driver_id = 7").orderBy("race_date")
+    assert [r.cumulative_points for r in totals.collect()] == [10.0, 15.0]
+    leaders = analytics.championship_leader_after_race(clean, races).orderBy("race_id").collect()
+    assert [(r.race_id, r.driver_id, r.leader_points) for r in leaders] == [(1, 7, 15.0), (2, 8, 12.0)]

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import pathlib
 import uuid
 
@@ -239,6 +240,17 @@ def test_purge_discards_superseded_rows_on_request(spark, scratch):
     assert rows_of(table.read()) == before
 
 
+def test_purge_report_frees_storage(spark, tiny_dir):
+    """The files of versions that can't be read any more hold no driver."""
+    root = f"{spark.conf.get('spark.checkpoint.dir')}/strata-runs"
+    earlier = set(glob.glob(f"{root}/purge_driver_history*"))
+    unreadable = {r.version for r in dh.purge_driver_history_report(spark, tiny_dir).where("NOT readable").collect()}
+    run, = set(glob.glob(f"{root}/purge_driver_history*")) - earlier
+    folders = [f for f in glob.glob(f"{run}/**/_version=*", recursive=True) if int(f.rpartition("=")[2]) in unreadable]
+    assert len(folders) == len(unreadable) > 0
+    assert spark.read.parquet(*folders).where("driverId IS NOT NULL").count() == 0
+
+
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_merge_next_delivery(spark, request, which):
     tables = request.getfixturevalue(which)
