@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -299,6 +300,19 @@ def customer_key_collisions(cleaned_customers: DataFrame) -> DataFrame:
     ).where(F.col("combinations") > 1)
 
 
+def _terms() -> list[Column]:
+    """What a loan's balance follows from: funded, installment, months and monthly rate."""
+    return [F.col("fnd_amt").cast("double").alias("funded"), F.col("installment").cast("double").alias("installment"),
+            term_months("term").alias("months"), (interest_rate("interest") / 1200).alias("rate")]
+
+
+def _balance_after(payments: Column) -> Column:
+    """A loan's balance after a number of full installments, from its terms; below 0 if fewer were enough."""
+    growth = F.expm1(payments * F.log1p("rate"))
+    annuity = F.when(F.col("rate") == 0, payments.cast("double")).otherwise(growth / F.col("rate"))
+    return F.col("funded") * (growth + 1) - F.col("installment") * annuity
+
+
 def repayment_schedule(loans: DataFrame) -> DataFrame:
     """Interest and principal falling due per calendar month over all loans.
 
@@ -309,16 +323,9 @@ def repayment_schedule(loans: DataFrame) -> DataFrame:
     The balance after k payments has a closed form, so every payment is
     computed on its own and sums combine before the shuffle by month."""
     terms = loans_once(loans.select("loan_id", "fnd_amt", "installment", "issue_date", "term", "interest")).select(
-        F.col("fnd_amt").cast("double").alias("funded"),
-        F.col("installment").cast("double").alias("installment"),
-        "issue_date", term_months("term").alias("months"), (interest_rate("interest") / 1200).alias("rate"),
-    ).where("months >= 1 AND rate IS NOT NULL")
+        "issue_date", *_terms()).where("months >= 1 AND rate IS NOT NULL")
     payments = terms.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("months"))))
-    paid = F.col("k") - 1
-    growth = F.expm1(paid * F.log1p("rate"))
-    annuity = F.when(F.col("rate") == 0, paid.cast("double")).otherwise(growth / F.col("rate"))
-    balance = F.col("funded") * (growth + 1) - F.col("installment") * annuity
-    due = payments.withColumn("balance", balance).where("balance >= 0.005").withColumn(
+    due = payments.withColumn("balance", _balance_after(F.col("k") - 1)).where("balance >= 0.005").withColumn(
         "interest", F.col("balance") * F.col("rate"))
     owed = F.col("balance") + F.col("interest")
     payment = F.when(F.col("k") == F.col("months"), owed).otherwise(F.least("installment", owed))
@@ -327,3 +334,89 @@ def repayment_schedule(loans: DataFrame) -> DataFrame:
         F.sum("interest").alias("interest_due"),
         F.sum(payment - F.col("interest")).alias("principal_due"),
     )
+
+
+def loss_reserve(loans: DataFrame, accounts: DataFrame, date: _dt.date | None = None) -> DataFrame:
+    """What is still owed on open loans per credit grade on a date (by default the latest issue date), times the grade's
+    charge-off rate.
+
+    A loan owes what the payments due up to the end of that month leave of it; one whose term or rate can't be read owes all.
+    Loans without an account form a group of their own, which has no rate."""
+    if date is None:
+        date = loans.agg(F.max("issue_date")).first()[0]
+    open_loans = loans_once(loans).where(
+        (F.col("issue_date") <= F.lit(date)) & F.col("loan_status").isin(list(OPEN_LOAN_STATUSES)))
+    due = F.months_between(F.trunc(F.lit(date).cast("date"), "month"), F.trunc("issue_date", "month")).cast("int")
+    scheduled = (F.col("months") >= 1) & F.col("rate").isNotNull()
+    left = F.when(~F.coalesce(scheduled, F.lit(False)), F.col("funded")).when(F.col("due") >= F.col("months"), 0.0).otherwise(
+        F.greatest(_balance_after(F.col("due")), F.lit(0.0)))
+    grades = accounts_once(accounts).select("acc_id", "grade")
+    owed = open_loans.select("acc_id", due.alias("due"), *_terms()).join(grades, "acc_id", "left").groupBy("grade").agg(
+        F.count(F.lit(1)).alias("open_loans"), F.sum(left).alias("outstanding"))
+    rates = loan_status_by_grade(loans, accounts).select("grade", "charged_off_rate")
+    return owed.join(rates, "grade", "left").withColumn("reserve", F.col("outstanding") * F.col("charged_off_rate"))
+
+
+PATTERN_COLUMNS = ("grade", "term", "purpose", "home_ownership", "verification_status", "application_type")
+
+
+def default_patterns(loans: DataFrame, accounts: DataFrame, held_out_year: int = 2015, least_percent: int = 1) -> DataFrame:
+    """Combinations of loan attributes that go with charge-offs, each checked on the loans of a year left out of the search.
+
+    Loans are counted once per combination of all attributes; the counts of every smaller combination are sums of those, so the
+    search costs one pass however many loans there are. A missing value is never part of a pattern."""
+    bad = F.col("loan_status").isin(list(CHARGED_OFF_STATUSES))
+    held_out = F.coalesce(F.year("issue_date") == held_out_year, F.lit(False))
+    decided = loans_once(loans).where(bad | (F.col("loan_status") == FULLY_PAID)).join(
+        accounts_once(accounts).drop("mem_id", "loan_id"), "acc_id")
+    term = F.regexp_replace("term", r"^\s+|\s+$", "")
+    full = decided.withColumn("term", term).groupBy(*PATTERN_COLUMNS).agg(
+        count_if(~held_out).alias("loans"), count_if(~held_out & bad).alias("bad_loans"),
+        count_if(held_out).alias("held_out_loans"), count_if(held_out & bad).alias("held_out_bad"))
+    counts = ("loans", "bad_loans", "held_out_loans", "held_out_bad")
+    total = full.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts)).first()
+    in_pattern = [F.grouping(c) == 0 for c in PATTERN_COLUMNS]
+    whole = F.lit(True)
+    for name, chosen in zip(PATTERN_COLUMNS, in_pattern):
+        whole = whole & (~chosen | F.col(name).isNotNull())
+    found = full.cube(*PATTERN_COLUMNS).agg(*(F.sum(c).alias(c) for c in counts), whole.alias("whole"), F.grouping_id().alias("left_out"))
+    common = found.where(F.col("whole") & (F.col("left_out") < 2 ** len(PATTERN_COLUMNS) - 1)
+                         & (F.col("loans") * 100 >= total.loans * least_percent) & (F.col("loans") > 0)
+                         & (F.col("bad_loans") * total.loans > total.bad_loans * F.col("loans")))
+
+    def lift(bad_count: str, count: str) -> Column:
+        share = total[bad_count] / total[count] if total[count] else 0
+        return F.when(F.col(count) > 0, F.col(bad_count) / F.col(count) / F.lit(share)) if share else F.lit(None).cast("double")
+
+    return common.select(*PATTERN_COLUMNS, "loans", "bad_loans", lift("bad_loans", "loans").alias("lift"),
+                         "held_out_loans", lift("held_out_bad", "held_out_loans").alias("held_out_lift"))
+
+
+def set_up_catalog(spark: SparkSession, customers: DataFrame, layout: Layout) -> DataFrame:
+    """Sets up the lending databases with their customer tables and lists what they hold.
+
+    Tables of the same names are replaced. The current database of the session is the same afterwards as before."""
+    work, final = "lending_loan_tmp", "lending_loan_dev"
+    catalog.create_database(spark, work, layout.cleaned_path(work))
+    catalog.create_database(spark, final, layout.cleaned_path(final))
+    catalog.replace_table_as(customers, f"{work}.customer_details")
+    catalog.replace_table_as(customers, f"{final}.customer_details_temp")
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in customers.dtypes)
+    catalog.drop_table(spark, f"{work}.customer_details_external1")
+    catalog.create_parquet_table(spark, f"{work}.customer_details_external1", columns,
+                                 layout.cleaned_path("customer_details_external1"))
+    catalog.insert_select(spark.table(f"{final}.customer_details_temp"), f"{work}.customer_details_external1")
+    catalog.replace_table_as(customers_aged(spark.table(f"{work}.customer_details")), f"{work}.customer_genz")
+
+    before = catalog.current_database(spark)
+    current, listed = catalog.use_database(spark, final), []
+    for database in (row[0] for row in catalog.list_databases(spark).collect()):
+        if database in (work, final):
+            for row in catalog.list_tables(spark, database).collect():
+                name = f"{database}.{row.tableName}"
+                external = catalog.table_details(spark, name)["Type"] == "EXTERNAL"
+                listed.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+                    F.lit(database).alias("database_name"), F.lit(row.tableName).alias("table_name"),
+                    F.lit(database == current).alias("is_current"), F.lit(external).alias("is_external"), "row_count"))
+    catalog.use_database(spark, before)
+    return reduce(DataFrame.union, listed)

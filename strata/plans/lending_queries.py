@@ -210,3 +210,70 @@ def customer_key_collisions_report(spark: SparkSession, tables_dir: str) -> Data
 
 def repayment_schedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lending.repayment_schedule(_t(spark, tables_dir, "loans"))
+
+
+def loss_reserve_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lending.loss_reserve(_t(spark, tables_dir, "loans"), _t(spark, tables_dir, "loan_accounts"))
+
+
+def default_patterns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lending.default_patterns(_t(spark, tables_dir, "loans"), _t(spark, tables_dir, "loan_accounts"))
+
+
+def lending_catalog_setup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers = lending.clean_customers(_t(spark, tables_dir, "borrowers"))
+    return lending.set_up_catalog(spark, customers, Layout.fresh(spark, "lending_catalog_setup"))
+
+
+# Balances followed payment by payment up to the latest issue date.
+LOSS_RESERVE_SQL = f"""
+WITH RECURSIVE terms AS (
+    SELECT DISTINCT loan_id, acc_id, loan_status, CAST(fnd_amt AS DOUBLE) AS funded, CAST(installment AS DOUBLE) AS installment,
+           TRY_CAST(trim(replace(term, 'months', '')) AS INTEGER) AS months,
+           TRY_CAST(trim(replace(interest, '%', '')) AS DOUBLE) / 1200 AS rate,
+           datediff('month', issue_date, (SELECT max(issue_date) FROM loans)) AS due
+    FROM loans
+),
+paid AS (
+    SELECT loan_id, 0 AS k, funded AS balance FROM terms
+    UNION ALL
+    SELECT p.loan_id, p.k + 1, p.balance - CASE WHEN p.k + 1 = t.months THEN p.balance
+                                                ELSE least(t.installment - p.balance * t.rate, p.balance) END
+    FROM paid p JOIN terms t USING (loan_id) WHERE t.rate IS NOT NULL AND p.k < least(t.months, t.due) AND p.balance >= 0.005
+),
+owed AS (SELECT loan_id, arg_max(balance, k) AS balance FROM paid GROUP BY loan_id)
+SELECT a.grade, count(*) AS open_loans, sum(o.balance) AS outstanding, any_value(g.charged_off_rate) AS charged_off_rate,
+       sum(o.balance) * any_value(g.charged_off_rate) AS reserve
+FROM terms t JOIN owed o USING (loan_id) LEFT JOIN (SELECT DISTINCT acc_id, grade FROM loan_accounts) a ON t.acc_id = a.acc_id
+LEFT JOIN ({LOAN_STATUS_BY_GRADE_SQL}) g ON g.grade = a.grade
+WHERE t.loan_status IN ('Current', 'In Grace Period', 'Late (16-30 days)', 'Late (31-120 days)')
+GROUP BY a.grade
+"""
+
+DEFAULT_PATTERNS_SQL = """
+WITH j AS (
+    SELECT a.grade, trim(l.term) AS term, l.purpose, a.home_ownership, a.verification_status, a.application_type,
+           year(l.issue_date) = 2015 AS held, l.loan_status <> 'Fully Paid' AS bad
+    FROM (SELECT DISTINCT * FROM loans) l JOIN (SELECT DISTINCT * FROM loan_accounts) a ON l.acc_id = a.acc_id
+    WHERE l.loan_status IN ('Fully Paid', 'Charged Off', 'Default')
+),
+t AS (SELECT count(*) FILTER (NOT held) AS n, count(*) FILTER (NOT held AND bad) AS b,
+             count(*) FILTER (held) AS hn, count(*) FILTER (held AND bad) AS hb FROM j),
+p AS (SELECT grade, term, purpose, home_ownership, verification_status, application_type,
+             count(*) FILTER (NOT held) AS n, count(*) FILTER (NOT held AND bad) AS b,
+             count(*) FILTER (held) AS hn, count(*) FILTER (held AND bad) AS hb
+      FROM j GROUP BY CUBE (grade, term, purpose, home_ownership, verification_status, application_type)
+      HAVING grouping_id(grade, term, purpose, home_ownership, verification_status, application_type) < 63)
+SELECT grade, term, purpose, home_ownership, verification_status, application_type, p.n AS loans, p.b AS bad_loans,
+       (p.b / p.n) / (t.b / t.n) AS lift, p.hn AS held_out_loans,
+       CASE WHEN p.hn > 0 AND t.hb > 0 THEN (p.hb / p.hn) / (t.hb / t.hn) END AS held_out_lift
+FROM p, t WHERE p.n * 100 >= t.n AND p.n > 0 AND p.b * t.n > t.b * p.n
+"""
+
+LENDING_CATALOG_SETUP_SQL = """
+SELECT 'lending_loan_tmp' AS database_name, 'customer_details' AS table_name, false AS is_current, false AS is_external,
+       count(*) AS row_count FROM borrowers
+UNION ALL SELECT 'lending_loan_dev', 'customer_details_temp', true, false, count(*) FROM borrowers
+UNION ALL SELECT 'lending_loan_tmp', 'customer_details_external1', false, true, count(*) FROM borrowers
+UNION ALL SELECT 'lending_loan_tmp', 'customer_genz', false, false, count(*) FROM borrowers WHERE age BETWEEN 18 AND 45
+"""
