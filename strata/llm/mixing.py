@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from strata.llm.text import SPACES, chunks, mix, text_bytes, word_starts
 from strata.session import ensure_checkpoint_dir
 
+#: Blocks that a source has at least, if it has as many words.
+_LEAST_BLOCKS = 4096
+
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (1, 2, 3),
                    most_repeats: float = 3.0) -> dict[str | None, float]:
@@ -56,28 +59,42 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def draw_shards(quotas: np.ndarray, shard_slots: int, seed: int) -> np.ndarray:
-    """Slots of each source (columns) in each output shard (rows); the columns add up to ``quotas``."""
-    random, left, shards = np.random.default_rng(seed), quotas.astype(np.int64).copy(), []
-    while left.sum():
-        counts = np.zeros_like(left)
-        while (missing := min(shard_slots, int(left.sum() + counts.sum())) - int(counts.sum())) > 0:
+def draw_shards(quotas: np.ndarray, shard_slots: int, seed: int, begin: int = 0,
+                end: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The output shards from ``begin`` to before ``end``: number, slots of each source, and slots of each source in all earlier
+    shards. The slots of all shards add up to ``quotas``.
+
+    The quotas are halved between the shards again and again, each time by a multinomial draw from what is left. Every draw
+    depends on its place only, so any task finds its shards without the others."""
+    shards = -(-int(quotas.sum()) // shard_slots)
+    end = shards if end is None else min(end, shards)
+
+    def split(low: int, high: int, slots: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        if high <= begin or low >= end:
+            return
+        if high - low == 1:
+            yield low, slots, before
+            return
+        middle = (low + high) // 2
+        random, half, left = np.random.default_rng([seed, low, high]), np.zeros_like(slots), slots.copy()
+        while (missing := (middle - low) * shard_slots - int(half.sum())) > 0:
             new = np.minimum(random.multinomial(missing, left / left.sum()), left)
-            counts, left = counts + new, left - new
-        shards.append(counts)
-    return np.array(shards, np.int64).reshape(len(shards), len(quotas))
+            half, left = half + new, left - new
+        yield from split(low, middle, half, before)
+        yield from split(middle, high, left, before + half)
+
+    yield from split(0, shards, quotas.astype(np.int64), np.zeros(len(quotas), np.int64))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """``documents``: every row with size, source_id and position (the words of its source before it).
+    """``documents``: every row with size, source_id, position (the words of its source before it) and its source's block_words.
     ``slots``: shard, source_id, block: the blocks of each shard of the mixture. ``sources``: source_id, source,
-    source_size, target."""
+    source_size, target, block_words."""
 
     documents: DataFrame
     slots: DataFrame
     sources: DataFrame
-    block_words: int
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -96,9 +113,12 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_rep
                  shard_slots: int = 65536, chunk_documents: int = 20000, seed: int = 1) -> Mixture:
     """Plans the mixture of every row of ``docs`` (doc_id, source, text); see :func:`source_targets`.
 
+    Blocks have ``block_words`` words, in small sources fewer: a source has a block for every word or some thousand blocks, so
+    that whole blocks come near any target.
+
     Sizes are words, null texts have none. Within a source, documents follow a hash of their
     doc_id, in chunks that are summed separately, so a source may hold most of the corpus. The same rows
-    and seed give the same mixture. The driver holds one number per source and shard."""
+    and seed give the same mixture. The driver holds a few numbers per source. An empty table gives an empty mixture."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     sized = _sized(docs).checkpoint()
@@ -106,13 +126,14 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_rep
     sizes = {r["source"]: r["size"] for r in totals}
     targets = source_targets(sizes, weights, most_repeats) if sum(sizes.values()) else dict.fromkeys(sizes, 0.0)
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
-    blocks = np.array([-(-sizes[name] // block_words) for name in names], np.int64)
+    lengths = [min(block_words, max(1, sizes[name] // _LEAST_BLOCKS)) for name in names]
+    blocks = np.array([-(-sizes[name] // length) for name, length in zip(names, lengths)], np.int64)
     quotas = np.array([round(targets[name] / max(1, sizes[name]) * n) for name, n in zip(names, blocks)], np.int64)
-    sources = spark.createDataFrame([(k, name, sizes[name], float(targets[name])) for k, name in enumerate(names)],
-                                    "source_id int, source string, source_size long, target double")
+    sources = spark.createDataFrame([(k, name, sizes[name], float(targets[name]), lengths[k]) for k, name in enumerate(names)],
+                                    "source_id int, source string, source_size long, target double, block_words int")
 
     parts = max(1, -(-sum(r["rows"] for r in totals) // chunk_documents))
-    named = (sized.join(sources.select("source_id", F.col("source").alias("name")), F.col("source").eqNullSafe(F.col("name")))
+    named = (sized.join(sources.select("source_id", F.col("source").alias("name"), "block_words"), F.col("source").eqNullSafe(F.col("name")))
              .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(parts))))
     chunk_sums = named.groupBy("source_id", "chunk").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,34 +142,36 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_rep
               .rowsBetween(Window.unboundedPreceding, -1))
     documents = (named.withColumn("inside", F.coalesce(F.sum("size").over(before), F.lit(0)))
                  .join(offsets, ["source_id", "chunk"])
-                 .select("doc_id", "source_id", "size", (F.col("base") + F.col("inside")).alias("position")).checkpoint())
-
-    shards = draw_shards(quotas, shard_slots, seed)
-    first = np.cumsum(shards, axis=0) - shards
-    runs = [(m, s, int(first[m, s]), int(shards[m, s])) for m, s in zip(*map(np.ndarray.tolist, np.nonzero(shards)))]
+                 .select("doc_id", "source_id", "size", (F.col("base") + F.col("inside")).alias("position"), "block_words")
+                 .checkpoint())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, source, start, count in zip(*(c.to_pylist() for c in batch.columns)):
-                slot = np.arange(start, start + count)
-                size = np.full(count, blocks[source])
-                key = mix((slot // size).astype(np.uint64) + mix(np.uint64([seed, source]))[0]
-                          + mix(np.uint64([source + 1]))[0])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(count, shard, np.int64)), pa.array(np.full(count, source, np.int32)),
-                     pa.array(permute(slot % size, size, key))], ["shard", "source_id", "block"])
-
-    slots = spark.createDataFrame(runs, "shard long, source_id int, start long, count long").mapInArrow(
-        place, "shard long, source_id int, block long")
-    return Mixture(documents, slots, sources, block_words)
+            if not batch.num_rows:
+                continue
+            numbers = batch.column("id").to_numpy()
+            for shard, counts, before in draw_shards(quotas, shard_slots, seed, int(numbers[0]), int(numbers[-1]) + 1):
+                for source in np.flatnonzero(counts).tolist():
+                    count = int(counts[source])
+                    slot = np.arange(before[source], before[source] + count)
+                    size = np.full(count, blocks[source])
+                    key = mix((slot // size).astype(np.uint64) + mix(np.uint64([seed, source]))[0]
+                              + mix(np.uint64([source + 1]))[0])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(count, shard, np.int64)), pa.array(np.full(count, source, np.int32)),
+                         pa.array(permute(slot % size, size, key))], ["shard", "source_id", "block"])
+
+    # The ids of a range come in order, so each batch of them is one stretch of shards.
+    slots = spark.range(-(-int(quotas.sum()) // shard_slots)).mapInArrow(place, "shard long, source_id int, block long")
+    return Mixture(documents, slots, sources)
 
 
 def words_taken(mixture: Mixture) -> DataFrame:
     """Per document: doc_id, size, source, source_size, target (its source's), taken (its words in the mixture, repeats counted)."""
-    length = mixture.block_words
+    length = F.col("block_words")
     used = mixture.slots.groupBy("source_id", "block").agg(F.count("*").alias("times"))
     key = ["source_id", "position", "size", "doc_id"]
-    pieces = mixture.documents.where("size > 0").select(*key, F.explode(F.sequence(
+    pieces = mixture.documents.where("size > 0").select(*key, "block_words", F.explode(F.sequence(
         F.floor(F.col("position") / length), F.floor((F.col("position") + F.col("size") - 1) / length))).alias("block"))
     inside = (F.least(F.col("position") + F.col("size"), (F.col("block") + 1) * length)
               - F.greatest("position", F.col("block") * length))
@@ -163,9 +186,8 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs`` in the mixture's proportions: a document comes whole, as often as the block with its first word.
 
     Rows without words are left out. Rows that repeat a doc_id share what their ids were given."""
-    length = mixture.block_words
     used = mixture.slots.groupBy("source_id", "block").agg(F.count("*").alias("times"))
-    times = (mixture.documents.where("size > 0").withColumn("block", F.floor(F.col("position") / length))
+    times = (mixture.documents.where("size > 0").withColumn("block", F.floor(F.col("position") / F.col("block_words")))
              .join(used, ["source_id", "block"]).groupBy("doc_id").agg(F.max("times").cast("int").alias("mix_times")))
     names = [F.col(f"d.`{name}`") for name in docs.columns]
     return (docs.alias("d").join(times.withColumnRenamed("doc_id", "mix_id").alias("m"),

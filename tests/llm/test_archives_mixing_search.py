@@ -58,8 +58,22 @@ def test_permutation_is_one_to_one(size):
 
 
 def test_shards_use_up_quotas():
-    shards = draw_shards(np.array([5, 0, 900, 44]), 100, seed=3)
+    quotas = np.array([5, 0, 900, 44])
+    numbers, shards, before = map(np.array, zip(*draw_shards(quotas, 100, seed=3)))
     assert shards.sum(axis=0).tolist() == [5, 0, 900, 44] and (shards[:-1].sum(axis=1) == 100).all()
+    assert numbers.tolist() == list(range(10)) and (before == np.cumsum(shards, axis=0) - shards).all()
+    some = list(draw_shards(quotas, 100, seed=3, begin=4, end=7))
+    assert [n for n, _, _ in some] == [4, 5, 6] and all((s == shards[n]).all() and (b == before[n]).all() for n, s, b in some)
+    assert list(draw_shards(np.array([0, 0]), 100, seed=3)) == []
+
+
+def test_small_sources_meet_their_targets(spark):
+    """Made-up sources of 70, 100 and 5,000 words."""
+    rows = [(k, source, "w " * size) for k, (source, size) in enumerate([("a", 70), ("b", 60), ("b", 40), ("c", 2500), ("c", 2500)])]
+    taken = words_taken(plan_mixture(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(0.02, 0.05, 3)))
+    found = taken.toPandas().groupby("source").agg({"taken": "sum", "target": "first", "source_size": "first"})
+    assert found["source_size"].tolist() == [70, 100, 5000]
+    assert (abs(found["taken"] - found["target"]) <= 1 + 0.001 * found["target"]).all()
 
 
 def test_mixture_comes_near_its_targets(spark, small_dir):
