@@ -2,7 +2,8 @@
 
 Texts are matched as lower-case words with one space between them, so "Apache-2.0" reads "apache 2 0". Each
 line of ``LICENSES`` gives a label, its identifier, its names and its addresses as regular expressions over such words; with the
-phrases of ``FORMS`` they make the rules.
+phrases of ``FORMS`` they make the rules. ``SHORT_NAMES`` come in the same phrases as names do, and ``PASSAGES`` stand in the
+license texts themselves.
 """
 
 from __future__ import annotations
@@ -59,9 +60,43 @@ cc-by | cc by [1234] [05] | (?:cc by [1234] [05]|creative commons attribution)(?
 all-rights-reserved | licenseref proprietary | all rights reserved | licenseref all rights reserved
 """
 
+#: label | name as it is written for short
+SHORT_NAMES = """
+gpl-3 | (?:gnu )?gpl(?: version| v|v)? ?3(?: 0)?
+gpl-2 | (?:gnu )?gpl(?: version| v|v)? ?2(?: 0)?
+lgpl-3 | (?:gnu )?lgpl(?: version| v|v)? ?3(?: 0)?
+lgpl-2.1 | (?:gnu )?lgpl(?: version| v|v)? ?2 1
+agpl-3 | (?:gnu )?agpl(?: version| v|v)? ?3(?: 0)?
+apache-2 | apache(?: version| v)? ?2 0
+mpl-2 | mpl(?: version| v|v)? ?2 0
+bsd-2 | (?:bsd 2 clause|2 clause bsd)
+bsd-3 | (?:bsd 3 clause|3 clause bsd)
+epl-2 | epl(?: version| v|v)? ?2 0
+"""
+
+#: label | passage by which the text of the license is known
+PASSAGES = """
+mit | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+apache-2 | apache licen[sc]e version 2 0 january 2004(?: https? www apache org licen[sc]es)? terms and conditions for use reproduction and distribution
+bsd | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+bsd-3 | neither the names? of (?:[^ ]+ ){1,24}may be used to endorse or promote products derived from this software
+isc | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted
+gpl-3 | the gnu general public licen[sc]e is a free copyleft licen[sc]e for software and other kinds of works
+gpl-2 | the licen[sc]es for most software are designed to take away your freedom to share and change it by contrast the gnu general public licen[sc]e is intended to guarantee your freedom to share and change free software
+lgpl-3 | this version of the gnu lesser general public licen[sc]e incorporates the terms and conditions of version 3 of the gnu general public licen[sc]e
+lgpl-2.1 | this licen[sc]e the lesser general public licen[sc]e applies to some specially designated software packages
+agpl-3 | the gnu affero general public licen[sc]e is a free copyleft licen[sc]e for software and other kinds of works
+mpl-2 | means each individual or legal entity that creates contributes to the creation of or owns covered software
+unlicense | this is free and unencumbered software released into the public domain
+zlib | this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software
+boost | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this licen[sc]e
+cc0 | the laws of most jurisdictions throughout the world automatically confer exclusive copyright and related rights
+"""
+
 #: form, priority, confidence, phrase around the name, the identifier or the address
 FORMS = (
     ("identifier", 5, 1.0, "spdx licen[sc]e identifier {identifier}"),
+    ("field", 4, 0.9, "licen[sc]e(?: id| name| type| is)? {identifier}"),
     ("address", 4, 0.95, "(?:https? )?(?:www )?{address}"),
     ("grant", 3, 0.9, "(?:licen[sc]ed|released|distributed|redistributed|available|provided|published|covered|shared|used) "
                       "under (?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?{name}"),
@@ -71,7 +106,9 @@ FORMS = (
 
 #: Any text that some rule matches holds one of these.
 GATES = (b"licen", b"cc0", b"cc zero", b"cc by", b"creative", b"gnu ", b"all rights reserved", b"public domain", b"mozilla org",
-         b"eclipse org", b"wtfpl", b"joinup", b"sil org", b"mit no attribution", b"opensource org")
+         b"eclipse org", b"wtfpl", b"joinup", b"sil org", b"mit no attribution", b"opensource org", b"gpl", b"apache", b"mpl", b"epl",
+         b" clause", b"hereby granted", b"redistribution and use", b"neither the name", b"covered software", b"provided as is",
+         b"related rights")
 
 
 @dataclass(frozen=True)
@@ -89,17 +126,28 @@ class Rule:
 def _keyword(phrase: str) -> bytes:
     """The longest plain text that a pattern cannot match without."""
     plain = re.sub(r"licen\[sc\]e", "licen|", phrase)
-    while (cut := re.sub(r"\([^()]*\)\??", "|", plain)) != plain:
+    while (cut := re.sub(r"\([^()]*\)(?:\?|\{[^}]*\})?", "|", plain)) != plain:
         plain = cut
     return max(re.sub(r"\[[^\]]*\]\??|.\?", "|", plain).split("|"), key=len).strip().encode()
 
 
 def build_rules() -> list[Rule]:
     rules = []
+
+    def add(label: str, form: str, priority: int, confidence: float, text: str) -> None:
+        rules.append(Rule(label, form, priority, confidence, _keyword(text),
+                          re.compile(rb"(?<![^ ])" + text.encode() + rb"(?![^ ])")))
+
     for line in LICENSES.strip().splitlines():
         label, identifier, name, address = line.split(" | ")
         for form, priority, confidence, phrase in FORMS:
-            text = phrase.format(identifier=identifier, name=name, address=address)
-            rules.append(Rule(label, form, priority, confidence, _keyword(text),
-                              re.compile(rb"(?<![^ ])" + text.encode() + rb"(?![^ ])")))
+            add(label, form, priority, confidence, phrase.format(identifier=identifier, name=name, address=address))
+    for line in SHORT_NAMES.strip().splitlines():
+        label, name = line.split(" | ")
+        for form, priority, confidence, phrase in FORMS:
+            if "{name}" in phrase:
+                add(label, f"short {form}", priority, confidence, phrase.format(name=name))
+    for line in PASSAGES.strip().splitlines():
+        label, passage = line.split(" | ")
+        add(label, "text", 5, 1.0, passage)
     return rules

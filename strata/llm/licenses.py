@@ -41,22 +41,45 @@ def words_of(text: str) -> bytes:
     return b" ".join(text.encode().translate(_WORD_BYTES).split())
 
 
-def detect(words: bytes) -> list[Detection]:
-    """(label, form, first word, word after the last, confidence) of each detection that no other one contains."""
-    found = []
-    for rule in _rules():
-        if rule.keyword in words:
-            for match in rule.pattern.finditer(words):
-                found.append((-rule.priority, match.start() - match.end(), match.start(), match.end(), rule))
+class _WordNumbers:
+    """Which word starts at a byte of ``words``; the words are counted once, at the first question."""
+
+    def __init__(self, words: bytes):
+        self._words, self._spaces = words, None
+
+    def at(self, places: list[int]) -> list[int]:
+        if not places:
+            return []
+        if self._spaces is None:
+            self._spaces = np.flatnonzero(np.frombuffer(self._words, np.uint8) == 32)
+        return np.searchsorted(self._spaces, places).tolist()
+
+
+def _uncovered(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
+    """The detections (start, end, rule) that lie in no other one of the same or a higher priority; of equal ones the first stays.
+
+    One sweep for each priority, from the highest: in order of start, a detection is covered if an earlier one reaches its end."""
     kept: list[tuple[int, int, Rule]] = []
-    for _, _, start, end, rule in sorted(found, key=lambda d: d[:4]):
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
-    out = []
-    for start, end, rule in sorted(kept, key=lambda d: d[:2]):
-        first = words.count(b" ", 0, start)
-        out.append((rule.label, rule.form, first, first + words.count(b" ", start, end) + 1, rule.confidence))
-    return out
+    for priority in sorted({rule.priority for _, _, rule in found}, reverse=True):
+        new = [(start, -end, 1, k) for k, (start, end, rule) in enumerate(found) if rule.priority == priority]
+        old = [(start, -end, 0, k) for k, (start, end, _) in enumerate(kept)]
+        reached, left = -1, []
+        for start, end, is_new, k in sorted(old + new):
+            if not is_new or -end > reached:
+                left.append((found if is_new else kept)[k])
+            reached = max(reached, -end)
+        kept = left
+    return kept
+
+
+def detect(words: bytes, numbers: _WordNumbers | None = None) -> list[Detection]:
+    """(label, form, first word, word after the last, confidence) of each detection that no other one contains."""
+    found = [(match.start(), match.end(), rule) for rule in _rules() if rule.keyword in words
+             for match in rule.pattern.finditer(words)]
+    kept = _uncovered(found)
+    numbers = numbers or _WordNumbers(words)
+    first, last = numbers.at([start for start, _, _ in kept]), numbers.at([end for _, end, _ in kept])
+    return [(rule.label, rule.form, a, b + 1, rule.confidence) for (_, _, rule), a, b in zip(kept, first, last)]
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
@@ -78,9 +101,10 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
                 places, detections = [], []
                 for a, b in zip(offsets[:-1], offsets[1:]):
                     words = b" ".join(flat[a:b].split())
-                    places.append([(label, words.count(b" ", 0, m.start())) for label, pattern, phrase in sought
-                                   if phrase in words for m in pattern.finditer(words)])
-                    detections.append(detect(words) if any(gate in words for gate in GATES) else [])
+                    numbers = _WordNumbers(words)
+                    hits = [(label, m.start()) for label, pattern, phrase in sought if phrase in words for m in pattern.finditer(words)]
+                    places.append(list(zip([label for label, _ in hits], numbers.at([start for _, start in hits]))))
+                    detections.append(detect(words, numbers) if any(gate in words for gate in GATES) else [])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(first)), _structs(places, _PLACE),
                      _structs(detections, _DETECTION)], ["doc_id", "n_words", "places", "detections"])

@@ -1,6 +1,7 @@
 """License scan, quality rules and quality classifier."""
 
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -120,3 +121,40 @@ def test_classifier_on_odd_rows(odd_docs, no_docs, labels):
     assert {r.score for r in score_quality(odd_docs, labels.limit(0), F.lit(False)).collect()} == {0.5}
     assert {r.predicted for r in score_quality(odd_docs, labels.where("quality = 1"), F.lit(False)).collect()} == {1}
     assert score_quality(no_docs, labels, F.lit(False)).count() == 0
+
+
+@pytest.mark.parametrize("text,label", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+     "files (the \"Software\"), to deal in the Software without restriction", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+     "conditions are met:", "bsd"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+     "from this software without specific prior written permission.", "bsd-3"),
+    ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND "
+     "DISTRIBUTION", "apache-2"),
+    ("The GNU General Public License is a free, copyleft license for software and other kinds of works.", "gpl-3"),
+    ("Licensed under GPLv3", "gpl-3"), ("released under the GPL v2", "gpl-2"), ("License: Apache-2.0", "apache-2"),
+    ("This code is LGPLv2.1.", "lgpl-2.1"), ("License: MIT", "mit")])
+def test_license_texts_and_short_names(text, label):
+    words = words_of(text)
+    assert any(gate in words for gate in GATES)
+    assert label in [found[0] for found in detect(words)]
+
+
+def test_detections_equal_comparing_each_with_all():
+    """Made-up text full of license mentions, also as one of some megabytes."""
+    parts = ["licensed under the apache license version 2 0", "mit license", "see the gnu general public license version 3", "word",
+             "license mit", "creative commons attribution non commercial", "https opensource org licenses mit", "gpl v2"]
+    words = " ".join(parts[(k * k + k // 3) % len(parts)] for k in range(120)).encode()
+    found = [(-rule.priority, m.start() - m.end(), m.start(), m.end(), k, rule) for k, rule in enumerate(build_rules())
+             for m in rule.pattern.finditer(words)]
+    kept = []
+    for _, _, start, end, _, rule in sorted(found, key=lambda d: d[:5]):
+        if not any(a <= start and end <= b for a, b, _ in kept):
+            kept.append((start, end, rule))
+    want = [(rule.label, rule.form, words.count(b" ", 0, start), words.count(b" ", 0, end) + 1, rule.confidence)
+            for start, end, rule in kept]
+    assert sorted(detect(words)) == sorted(want)
+    before = time.process_time()
+    assert len(detect(b" ".join([words] * 1000))) >= 1000 * (len(want) - 2)
+    assert time.process_time() - before < 60
