@@ -31,6 +31,7 @@ from strata.operators.relational import count_if
 from strata.sources import feeds, sinks
 from strata.sources.readers import (
     read_all_deliveries,
+    read_csv_checked,
     read_delivery,
     read_feed,
     read_parquet,
@@ -494,6 +495,23 @@ def ingest_lap_times(spark: SparkSession, layout: Layout, data_source: str,
     return read_parquet(spark, out)
 
 
+def ingest_checked_lap_times(spark: SparkSession, layout: Layout, data_source: str,
+                             now: _dt.datetime | None = None) -> DataFrame:
+    """Load lap files that may hold damaged lines. Good lines replace the
+    processed lap times; damaged ones go whole, with the reason, to
+    ``lap_times_damaged``, which is returned. Fails if any line is in
+    neither or both."""
+    lines = read_csv_checked(spark, layout.raw_path(feeds.LAP_TIMES.location), feeds.LAP_TIMES_SCHEMA)
+    good, damaged = layout.processed_path("lap_times"), layout.processed_path("lap_times_damaged")
+    laps = lines.where("reason IS NULL").drop("line", "reason")
+    sinks.write_overwrite(processed_lap_times(laps, data_source, now), good)
+    sinks.write_overwrite(lines.where("reason IS NOT NULL").select("line", "reason"), damaged)
+    loaded, kept, delivered = read_parquet(spark, good).count(), read_parquet(spark, damaged).count(), lines.count()
+    if loaded + kept != delivered:
+        raise RuntimeError(f"{delivered} lines were delivered, but {loaded} loaded and {kept} set aside")
+    return read_parquet(spark, damaged)
+
+
 def ingest_qualifying(spark: SparkSession, layout: Layout, data_source: str,
                       now: _dt.datetime | None = None) -> DataFrame:
     raw = read_feed(spark, layout.raw, feeds.QUALIFYING)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.sources.feeds import DELIVERY_COLUMN, Feed
 
@@ -23,6 +24,27 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str, header: bool = T
     return spark.read.csv(path, schema=schema, header=header, mode="PERMISSIVE")
 
 
+def read_csv_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every line of CSV files without quoted fields: the columns of
+    ``schema``, ``line`` as it stands in the file, and ``reason``.
+
+    ``reason`` is NULL for a good line, 'fields' for one with more or fewer
+    fields than columns, and 'value' for one with a field that is neither
+    empty nor readable as its type. Lines that repeat the column names are
+    headers and left out."""
+    columns = StructType.fromDDL(schema).fields
+    lines = spark.read.text(path).where(F.col("value") != ",".join(column.name for column in columns))
+    parts = F.split("value", ",", -1)
+    texts = [F.nullif(F.get(parts, F.lit(k)), F.lit("")) for k in range(len(columns))]
+    values = [text.try_cast(column.dataType) for text, column in zip(texts, columns)]
+    unreadable = F.lit(False)
+    for text, value in zip(texts, values):
+        unreadable = unreadable | (text.isNotNull() & value.isNull())
+    reason = F.when(F.size(parts) != len(columns), "fields").when(unreadable, "value")
+    return lines.select(*(value.alias(column.name) for value, column in zip(values, columns)),
+                        F.col("value").alias("line"), reason.alias("reason"))
+
+
 def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with no schema and no header handling: string columns
     ``_c0`` to ``_cN``, and a header line reads as an ordinary row."""

@@ -108,3 +108,16 @@ def test_partitioned_writes_keep_their_task_count(spark, scratch):
     assert "coalesced" not in plan.lower()
     sinks.replace_partitions(df, f"{scratch}/many", ["race_id"])
     assert spark.read.parquet(f"{scratch}/many").select("race_id").distinct().count() == 200
+
+
+def test_damaged_csv_lines_are_kept_whole(spark, scratch):
+    """Made-up lines: good, empty fields, a missing and a further field, and unreadable numbers."""
+    path = f"{scratch}/laps.csv"
+    lines = ["id,name,n", "1,a,5", "2,,", "3,b", "4,c,5,", "x,d,5", "5,e,5.5", "6,f,99999999999", "", "id,name,n"]
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("\n".join(lines) + "\n")
+    found = readers.read_csv_checked(spark, path, "id BIGINT, name STRING, n INT").collect()
+    assert [(r.line, r.reason) for r in found] == [
+        ("1,a,5", None), ("2,,", None), ("3,b", "fields"), ("4,c,5,", "fields"), ("x,d,5", "value"), ("5,e,5.5", "value"),
+        ("6,f,99999999999", "value"), ("", "fields")]
+    assert [tuple(r)[:3] for r in found if r.reason is None] == [(1, "a", 5), (2, None, None)]
