@@ -166,6 +166,14 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_rep
     return Mixture(documents, slots, sources)
 
 
+def _block_uses(mixture: Mixture) -> DataFrame:
+    """How often the mixture takes each block.
+
+    The slots grow with the corpus but come from a short range of shards, so Spark takes them for small. The hint keeps it from
+    sending all of them through the driver to every executor."""
+    return mixture.slots.groupBy("source_id", "block").agg(F.count("*").alias("times")).hint("merge")
+
+
 def words_taken(mixture: Mixture) -> DataFrame:
     """Per document: doc_id, size, source, source_size, target (its source's), taken (its words in the mixture, repeats counted)."""
     length = F.col("block_words")
@@ -186,9 +194,8 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs`` in the mixture's proportions: a document comes whole, as often as the block with its first word.
 
     Rows without words are left out. Rows that repeat a doc_id share what their ids were given."""
-    used = mixture.slots.groupBy("source_id", "block").agg(F.count("*").alias("times"))
     times = (mixture.documents.where("size > 0").withColumn("block", F.floor(F.col("position") / F.col("block_words")))
-             .join(used, ["source_id", "block"]).groupBy("doc_id").agg(F.max("times").cast("int").alias("mix_times")))
+             .join(_block_uses(mixture), ["source_id", "block"]).groupBy("doc_id").agg(F.max("times").cast("int").alias("mix_times")))
     names = [F.col(f"d.`{name}`") for name in docs.columns]
     return (docs.alias("d").join(times.withColumnRenamed("doc_id", "mix_id").alias("m"),
                                  F.col("d.doc_id").cast("long") == F.col("m.mix_id"))

@@ -95,6 +95,16 @@ def test_mixture_of_odd_rows(odd_docs, no_docs):
     assert words_taken(plan_mixture(odd_docs.where("doc_id < 4"))).agg(F.sum("taken")).first()[0] == 0
 
 
+def joins_by_block(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {line.split("[")[0].split()[-1] for line in plan.splitlines() if "Join [" in line and "block#" in line}
+
+
+def test_mixed_documents_join_without_a_broadcast_of_all_blocks(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert joins_by_block(mixed_documents(docs, plan_mixture(docs))) == {"SortMergeJoin"}
+
+
 def test_neighbours_are_found_and_ranked(spark, small_dir):
     vectors = spark.read.parquet(f"{small_dir}/embeddings.parquet")
     found = {}
