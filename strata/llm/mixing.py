@@ -177,13 +177,12 @@ def _block_uses(mixture: Mixture) -> DataFrame:
 def words_taken(mixture: Mixture) -> DataFrame:
     """Per document: doc_id, size, source, source_size, target (its source's), taken (its words in the mixture, repeats counted)."""
     length = F.col("block_words")
-    used = mixture.slots.groupBy("source_id", "block").agg(F.count("*").alias("times"))
     key = ["source_id", "position", "size", "doc_id"]
     pieces = mixture.documents.where("size > 0").select(*key, "block_words", F.explode(F.sequence(
         F.floor(F.col("position") / length), F.floor((F.col("position") + F.col("size") - 1) / length))).alias("block"))
     inside = (F.least(F.col("position") + F.col("size"), (F.col("block") + 1) * length)
               - F.greatest("position", F.col("block") * length))
-    taken = (pieces.join(used, ["source_id", "block"], "left").groupBy(*key)
+    taken = (pieces.join(_block_uses(mixture), ["source_id", "block"], "left").groupBy(*key)
              .agg(F.coalesce(F.sum(inside * F.col("times")), F.lit(0)).alias("taken")))
     empty = mixture.documents.where("size = 0").select(*key, F.lit(0).cast("long").alias("taken"))
     return taken.union(empty).join(mixture.sources, "source_id").select(

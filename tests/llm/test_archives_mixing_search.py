@@ -100,6 +100,10 @@ def joins_by_block(df):
     return {line.split("[")[0].split()[-1] for line in plan.splitlines() if "Join [" in line and "block#" in line}
 
 
+def test_taken_words_join_without_a_broadcast_of_all_blocks(spark, small_dir):
+    assert joins_by_block(words_taken(plan_mixture(spark.read.parquet(f"{small_dir}/documents.parquet")))) == {"SortMergeJoin"}
+
+
 def test_mixed_documents_join_without_a_broadcast_of_all_blocks(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert joins_by_block(mixed_documents(docs, plan_mixture(docs))) == {"SortMergeJoin"}
