@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from strata.plans.pace_breaks import best_split, pace_breaks_report
+from strata.plans.pace_breaks import best_split, best_splits, pace_breaks_report
 from tests.conftest import duck
 
 
@@ -35,6 +35,16 @@ def test_best_split_equals_trying_all():
     assert best_split(np.array([], np.int64), 5) == []
 
 
+def test_cars_are_split_together():
+    draw = np.random.default_rng(4)
+    counts = np.sort(draw.integers(1, 30, 200))[::-1]
+    times = draw.choice([90, 91, 95], counts.sum())
+    car, stretch, size = best_splits(times, counts, 4)
+    for k, own in enumerate(np.split(times, np.cumsum(counts)[:-1])):
+        assert size[car == k].tolist() == best_split(own, 4)
+        assert stretch[car == k].tolist() == list(range(1, (car == k).sum() + 1))
+
+
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_every_lap_is_in_one_stretch(spark, request, which):
     tables = request.getfixturevalue(which)
