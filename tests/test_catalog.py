@@ -18,6 +18,12 @@ def test_matches_sql(spark, tiny_dir, query, sql):
     assert_same(query(spark, tiny_dir), tiny_dir, sql)
 
 
+def test_race_folders_are_written_by_many_tasks(spark, tiny_dir):
+    details = {r.table_name: r.location for r in cq.describe_tables_report(spark, tiny_dir).collect()}
+    files = spark.read.parquet(details["results"]).select(F.input_file_name().alias("file")).distinct()
+    assert files.select(F.regexp_extract("file", r"part-(\d+)-", 1)).distinct().count() > 1
+
+
 def test_create_and_insert_season_tables(spark, odd_dir):
     rr = racing.race_results_from_tables(spark, odd_dir)
     n20 = rr.where(F.col("race_year") == 2020).count()
