@@ -121,3 +121,10 @@ def test_damaged_csv_lines_are_kept_whole(spark, scratch):
         ("1,a,5", None), ("2,,", None), ("3,b", "fields"), ("4,c,5,", "fields"), ("x,d,5", "value"), ("5,e,5.5", "value"),
         ("6,f,99999999999", "value"), ("", "fields")]
     assert [tuple(r)[:3] for r in found if r.reason is None] == [(1, "a", 5), (2, None, None)]
+
+
+def test_checked_lines_are_split_once(spark, scratch):
+    spark.createDataFrame([("1,2",), ("3,x",), ("4",)], "value string").write.text(f"{scratch}/lines")
+    good = readers.read_csv_checked(spark, f"{scratch}/lines", "a INT, b INT").where("reason IS NULL")
+    assert [tuple(r) for r in good.collect()] == [(1, 2, "1,2", None)]
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
