@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +126,8 @@ def test_season_may_run_past_new_year(spark):
     assert [r.cumulative_points for r in totals.collect()] == [10.0, 15.0]
     leaders = analytics.championship_leader_after_race(clean, races).orderBy("race_id").collect()
     assert [(r.race_id, r.driver_id, r.leader_points) for r in leaders] == [(1, 7, 15.0), (2, 8, 12.0)]
+
+
+def test_race_pace_drops_repeated_laps_on_both_sides_of_the_shuffle(spark, tiny_dir):
+    plan = aq.driver_race_pace_report(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(raceId#\d+L?, driverId#\d+L?, lap#\d+", plan)
