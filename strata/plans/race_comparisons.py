@@ -83,12 +83,13 @@ def laps_during_stops(pit_stops: DataFrame, lap_times: DataFrame, bin_ms: int =
 
     under_way = laps.where("milliseconds > 0").select(
         "raceId", F.col("driverId").alias("other"), F.col("milliseconds").alias("lap_ms"), "lap_end",
-        (F.col("lap_end") - F.col("milliseconds")).alias("lap_start"),
         bins(F.col("lap_end") - F.col("milliseconds"), F.col("lap_end")).alias("bin"))
     standing = ends.where("stop_ms > 0 AND stop_end > 0").withColumn("bin", bins(F.col("stop_start"), F.col("stop_end")))
-    first_shared = F.floor(F.greatest("stop_start", "lap_start", F.lit(0)) / bin_ms)
+    # Computed where laps and stops have met, so that it isn't shuffled with every lap.
+    lap_start = F.col("lap_end") - F.col("lap_ms")
+    first_shared = F.floor(F.greatest("stop_start", lap_start, F.lit(0)) / bin_ms)
     met = standing.join(under_way, ["raceId", "bin"]).where(
-        (F.col("other") != F.col("driverId")) & (F.col("lap_start") < F.col("stop_end"))
+        (F.col("other") != F.col("driverId")) & (lap_start < F.col("stop_end"))
         & (F.col("lap_end") > F.col("stop_start")) & (F.col("bin") == first_shared)
     ).groupBy("raceId", "driverId", "stop").agg(F.count(F.lit(1)).alias("laps"), F.avg("lap_ms").alias("mean_lap_ms"))
     return stops.join(met, ["raceId", "driverId", "stop"], "left").select(

@@ -46,3 +46,8 @@ def test_missing_names_differ_from_subtotals(spark):
     assert got.count() == 2 + 2 + 1 + 1 + 2 + 2 + 1 + 1
     assert {(r.level, r.total_points, r.wins) for r in got.where("team IS NULL AND race_year IS NULL").collect()} == {
         ("team", 5.0, 1), ("driver", 5.0, 1), ("all", 5.0, 1), ("team+driver", 5.0, 1)}
+
+
+def test_laps_meet_stops_without_a_column_for_their_start(spark, tiny_dir):
+    plan = rc.laps_during_stops_report(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "lap_end#" in plan and "lap_start#" not in plan
