@@ -35,6 +35,19 @@ def test_second_append_of_results_adds_nothing(spark, tiny_dir, scratch, monkeyp
         assert racing.append_results_by_race(spark, lake, "feed").count() == raw.count()
 
 
+def test_only_an_older_delivery_opens_the_stored_races(spark, tiny_dir, scratch, monkeypatch):
+    raw = spark.read.parquet(os.path.join(tiny_dir, "results.parquet")).where("raceId IS NOT NULL")
+    race = raw.first()["raceId"]
+    one = raw.where(F.col("raceId") == race).drop("file_date").distinct()
+    reads, read = [], racing.read_processed_results
+    monkeypatch.setattr(racing, "read_processed_results", lambda *args: reads.append(1) or read(*args))
+    for day, opened in (("2001-01-02", 0), ("2001-01-03", 0), ("2001-01-01", 1)):
+        racing.apply_results_deliveries(spark, one.withColumn("file_date", F.lit(day)), f"{scratch}/results", "feed")
+        assert len(reads) == opened
+    stored = read(spark, f"{scratch}/results")
+    assert [r[0] for r in stored.select("file_date").distinct().collect()] == ["2001-01-03"]
+
+
 def test_only_decimal_notation_is_a_number(spark):
     texts = [" 36 ", "12.5", "-1e2", ".5", "NaN", "Infinity", "36d", "1f", "", "null", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(number_in_text(F.col("t"))).collect()
