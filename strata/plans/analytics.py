@@ -43,13 +43,6 @@ def distinct_laps(lap_times: DataFrame) -> DataFrame:
     return lap_times.dropDuplicates(["raceId", "driverId", "lap"])
 
 
-def _laps_by_car(lap_times: DataFrame) -> DataFrame:
-    """Distinct laps clustered by car, so later per-car windows and
-    aggregates need no further shuffle. A car's laps in one race are a
-    bounded group, whatever share of all laps its driver holds."""
-    return lap_times.repartition("raceId", "driverId").dropDuplicates(["raceId", "driverId", "lap"])
-
-
 def lap_times_dedup(lap_times: DataFrame) -> DataFrame:
     return distinct_laps(lap_times).select("raceId", "driverId", "lap", "position", "time",
                                            "milliseconds")
@@ -298,8 +291,11 @@ def driver_race_pace(lap_times: DataFrame) -> DataFrame:
 
 def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     """Laps on which each car gained or lost running position, and the net
-    change from its first to its last lap."""
-    laps = _laps_by_car(lap_times)
+    change from its first to its last lap.
+
+    Re-sent laps are exact copies and need not be dropped first: sorted by
+    lap, only the first copy follows the lap before."""
+    laps = lap_times.repartition("raceId", "driverId")
     w = Window.partitionBy("raceId", "driverId").orderBy("lap")
     prev_lap = F.lag("lap").over(w)
     prev_pos = F.lag("position").over(w)

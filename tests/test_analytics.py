@@ -131,3 +131,10 @@ def test_season_may_run_past_new_year(spark):
 def test_race_pace_drops_repeated_laps_on_both_sides_of_the_shuffle(spark, tiny_dir):
     plan = aq.driver_race_pace_report(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(raceId#\d+L?, driverId#\d+L?, lap#\d+", plan)
+
+
+def test_position_changes_count_repeated_laps_once_without_grouping_by_lap(spark):
+    laps = [(1, 1, 1, 5), (1, 1, 2, 4), (1, 1, 2, 4), (1, 1, 3, 6), (1, 1, 5, 1), (1, 1, 5, 1), (1, 2, 1, None), (1, 2, 2, 3)]
+    changes = analytics.lap_position_changes(spark.createDataFrame(laps, "raceId long, driverId long, lap int, position int"))
+    assert sorted(map(tuple, changes.collect())) == [(1, 1, 1, 1, 4), (1, 2, 0, 0, None)]
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
