@@ -19,7 +19,7 @@ _EVIDENCE = ["names", "age", "state", "country"]
 
 
 def _compared_pairs(records: DataFrame, largest_block: int) -> DataFrame:
-    """Pairs (a, b) of records that share a name, each once.
+    """Pairs (a, b) of records that share a name; a pair may come more than once.
 
     A name that more than ``largest_block`` records bear is split by the first letter of the other name and by age, in overlapping
     steps of two years, so that records a year apart still meet. No record is skipped."""
@@ -35,7 +35,7 @@ def _compared_pairs(records: DataFrame, largest_block: int) -> DataFrame:
     keyed = placed.join(frequent, "name", "left").select("name", block.alias("block"), "person")
     a, b = (keyed.select("name", "block", F.col("person").alias(side)) for side in "ab")
     return a.join(b, ["name", "block"]).where("a.record_id < b.record_id").select(
-        "a", "b", F.col("a.record_id").alias("a_id"), F.col("b.record_id").alias("b_id")).dropDuplicates(["a_id", "b_id"])
+        "a", "b", F.col("a.record_id").alias("a_id"), F.col("b.record_id").alias("b_id"))
 
 
 def _likeness(x: Column, y: Column) -> Column:
@@ -44,7 +44,9 @@ def _likeness(x: Column, y: Column) -> Column:
 
 
 def _evidence(pairs: DataFrame) -> DataFrame:
-    """How each pair compares, as a small whole number for each kind of evidence."""
+    """How each pair compares, as a small whole number for each kind of evidence; each pair once.
+
+    Pairs are compared before repeated ones are dropped, so that whole records need not be shuffled for that."""
     def both(field: str) -> tuple[Column, Column]:
         return F.col(f"a.{field}"), F.col(f"b.{field}")
 
@@ -52,7 +54,7 @@ def _evidence(pairs: DataFrame) -> DataFrame:
     names = F.greatest(_likeness(first_a, first_b) + _likeness(last_a, last_b), _likeness(first_a, last_b) + _likeness(last_a, first_b))
     same = {field: F.coalesce((both(field)[0] == both(field)[1]).cast("int"), F.lit(2)) for field in ("state", "country")}
     return pairs.select("a_id", "b_id", names.alias("names"), F.coalesce(F.least(F.abs(age_a - age_b), F.lit(2)), F.lit(3)).alias("age"),
-                        *(column.alias(field) for field, column in same.items()))
+                        *(column.alias(field) for field, column in same.items())).dropDuplicates(["a_id", "b_id"])
 
 
 def match_chances(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:

@@ -40,3 +40,12 @@ def test_quality_counts_pairs(spark):
     found = spark.createDataFrame([("a", "1"), ("b", "1"), ("c", "1"), ("d", "2")], "record_id string, person_id string")
     truth = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y"), ("d", "y")], "record_id string, true_id string")
     assert identities.link_quality(found, truth) == (1 / 3, 1 / 2)
+
+
+def test_pairs_are_compared_before_repeated_ones_are_dropped(spark):
+    records = spark.createDataFrame([("1", "eva", "eva", 30, "s", "c"), ("2", "eva", "lee", 30, "s", "c"), ("3", "lee", "eva", 31, "s", None)],
+                                    "record_id string, first string, last string, age int, state string, country string")
+    compared = identities._evidence(identities._compared_pairs(records, 500))
+    assert sorted(tuple(row) for row in compared.collect()) == [("1", "2", 2, 0, 1, 1), ("1", "3", 2, 1, 1, 2), ("2", "3", 4, 1, 1, 2)]
+    plan = compared._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("levenshtein")
