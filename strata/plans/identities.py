@@ -19,23 +19,35 @@ _EVIDENCE = ["names", "age", "state", "country"]
 
 
 def _compared_pairs(records: DataFrame, largest_block: int) -> DataFrame:
-    """Pairs (a, b) of records that share a name; a pair may come more than once.
+    """Pairs (a, b) of records that share a name, each once.
 
     A name that more than ``largest_block`` records bear is split by the first letter of the other name and by age, in overlapping
-    steps of two years, so that records a year apart still meet. No record is skipped."""
+    steps of two years, so that records a year apart still meet. No record is skipped. A pair that meets in several places is
+    kept in one of them, which each place can tell by itself: pairs are far more than records and are never shuffled."""
     person = F.struct("record_id", "first", "last", "age", "state", "country").alias("person")
     names = F.explode(F.array(F.struct(F.col("first").alias("name"), F.col("last").alias("other")),
                               F.struct(F.col("last").alias("name"), F.col("first").alias("other"))))
-    placed = records.select(person, "age", names.alias("n")).select("person", "age", "n.*").where("name <> ''").distinct()
+    placed = records.select(person, names.alias("n")).select("person", "n.*").where("name <> ''").distinct()
     frequent = placed.groupBy("name").agg(F.count(F.lit(1)).alias("bearers")).where(F.col("bearers") > largest_block)
-    initial = F.coalesce(F.substring("other", 1, 1), F.lit(""))
-    steps = F.array_distinct(F.array(F.floor(F.col("age") / 2), F.floor((F.col("age") + 1) / 2)))
-    narrow = F.transform(steps, lambda step: F.concat_ws("|", initial, step))
-    block = F.explode(F.when(F.col("bearers").isNull(), F.array(F.lit(""))).otherwise(narrow))
-    keyed = placed.join(frequent, "name", "left").select("name", block.alias("block"), "person")
-    a, b = (keyed.select("name", "block", F.col("person").alias(side)) for side in "ab")
-    return a.join(b, ["name", "block"]).where("a.record_id < b.record_id").select(
-        "a", "b", F.col("a.record_id").alias("a_id"), F.col("b.record_id").alias("b_id"))
+    age = F.col("person.age")
+    low, high = F.floor(age / 2), F.floor((age + 1) / 2)
+    narrow = F.transform(F.array_distinct(F.array(low, high)),
+                         lambda step: F.struct(F.coalesce(F.substring("other", 1, 1), F.lit("")).alias("initial"), F.coalesce(step, F.lit(-1)).alias("step")))
+    whole = F.array(F.struct(F.lit("").alias("initial"), F.lit(None).cast("bigint").alias("step")))
+    keyed = (placed.join(frequent, "name", "left")
+             .join(frequent.select(F.col("name").alias("other"), F.lit(True).alias("other_split")), "other", "left")
+             .select("name", "other", "person", "other_split", low.alias("low"), high.alias("high"),
+                     F.explode(F.when(F.col("bearers").isNull(), whole).otherwise(narrow)).alias("block")))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    met = a.join(b, (F.col("a.name") == F.col("b.name")) & F.col("a.block.initial").eqNullSafe(F.col("b.block.initial"))
+                 & F.col("a.block.step").eqNullSafe(F.col("b.block.step")) & (F.col("a.person.record_id") < F.col("b.person.record_id")))
+    first_step = F.col("a.block.step").isNull() | (F.col("a.block.step") == F.coalesce(F.greatest("a.low", "b.low"), F.lit(-1)))
+    close = F.coalesce((F.col("a.low") <= F.col("b.high")) & (F.col("b.low") <= F.col("a.high")), F.col("a.low").isNull() & F.col("b.low").isNull())
+    earlier_name = ((F.col("a.other") == F.col("b.other")) & (F.col("a.other") != "") & (F.col("a.other") < F.col("a.name"))
+                    & (close | F.col("a.other_split").isNull()))
+    return met.where(first_step & ~F.coalesce(earlier_name, F.lit(False))).select(
+        F.col("a.person").alias("a"), F.col("b.person").alias("b"),
+        F.col("a.person.record_id").alias("a_id"), F.col("b.person.record_id").alias("b_id"))
 
 
 def _likeness(x: Column, y: Column) -> Column:
@@ -44,9 +56,7 @@ def _likeness(x: Column, y: Column) -> Column:
 
 
 def _evidence(pairs: DataFrame) -> DataFrame:
-    """How each pair compares, as a small whole number for each kind of evidence; each pair once.
-
-    Pairs are compared before repeated ones are dropped, so that whole records need not be shuffled for that."""
+    """How each pair compares, as a small whole number for each kind of evidence."""
     def both(field: str) -> tuple[Column, Column]:
         return F.col(f"a.{field}"), F.col(f"b.{field}")
 
@@ -54,7 +64,7 @@ def _evidence(pairs: DataFrame) -> DataFrame:
     names = F.greatest(_likeness(first_a, first_b) + _likeness(last_a, last_b), _likeness(first_a, last_b) + _likeness(last_a, first_b))
     same = {field: F.coalesce((both(field)[0] == both(field)[1]).cast("int"), F.lit(2)) for field in ("state", "country")}
     return pairs.select("a_id", "b_id", names.alias("names"), F.coalesce(F.least(F.abs(age_a - age_b), F.lit(2)), F.lit(3)).alias("age"),
-                        *(column.alias(field) for field, column in same.items())).dropDuplicates(["a_id", "b_id"])
+                        *(column.alias(field) for field, column in same.items()))
 
 
 def match_chances(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -86,7 +96,7 @@ def same_persons(records: DataFrame, least_chance: float = 0.9, largest_block: i
     table = np.array(found)
     likely = match_chances(table[:, :-1], table[:, -1]) >= least_chance
     matching = spark.createDataFrame([row[:-1] for row, match in zip(found, likely) if match], ", ".join(f"{e} int" for e in _EVIDENCE))
-    links = compared.join(matching, _EVIDENCE, "left_semi").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    links = compared.join(F.broadcast(matching), _EVIDENCE, "left_semi").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     persons = connected_components(links).select(F.col("id").alias("record_id"), "component")
     compared.unpersist()
     return records.select("record_id").join(persons, "record_id", "left").select(

@@ -42,10 +42,12 @@ def test_quality_counts_pairs(spark):
     assert identities.link_quality(found, truth) == (1 / 3, 1 / 2)
 
 
-def test_pairs_are_compared_before_repeated_ones_are_dropped(spark):
+def test_pairs_that_meet_twice_come_once_without_a_shuffle_of_pairs(spark):
     records = spark.createDataFrame([("1", "eva", "eva", 30, "s", "c"), ("2", "eva", "lee", 30, "s", "c"), ("3", "lee", "eva", 31, "s", None)],
                                     "record_id string, first string, last string, age int, state string, country string")
-    compared = identities._evidence(identities._compared_pairs(records, 500))
-    assert sorted(tuple(row) for row in compared.collect()) == [("1", "2", 2, 0, 1, 1), ("1", "3", 2, 1, 1, 2), ("2", "3", 4, 1, 1, 2)]
-    plan = compared._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("Aggregate") < plan.index("levenshtein")
+    for largest_block in (500, 2):
+        compared = identities._evidence(identities._compared_pairs(records, largest_block))
+        met = [("1", "2", 2, 0, 1, 1), ("1", "3", 2, 1, 1, 2), ("2", "3", 4, 1, 1, 2)]
+        assert sorted(map(tuple, compared.collect())) == (met if largest_block == 500 else met[2:])
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("Join")]
