@@ -96,3 +96,14 @@ def test_databases_listed_described_and_used(spark, scratch):
         assert catalog.use_database(spark, "layer_check") == "layer_check"
     finally:
         catalog.use_database(spark, before)
+
+
+def test_partitioned_table_is_filled_without_a_search_for_its_folders(spark, monkeypatch):
+    catalog.reset_database(spark, "filled_check")
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "race_id BIGINT, v STRING")
+    monkeypatch.setattr(catalog, "save_managed_table", lambda *_, **__: pytest.fail("created from the query"))
+    catalog.create_partitioned_table(df, "filled_check.r", ["race_id"])
+    assert sorted(r[0] for r in catalog.show_partitions(spark, "filled_check.r").collect()) == ["race_id=1", "race_id=2"]
+    assert sorted(map(tuple, spark.table("filled_check.r").collect())) == [("a", 1), ("b", 2), ("c", 2)]
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        catalog.create_partitioned_table(df, "filled_check.r", ["race_id"])
