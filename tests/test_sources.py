@@ -128,3 +128,22 @@ def test_checked_lines_are_split_once(spark, scratch):
     good = readers.read_csv_checked(spark, f"{scratch}/lines", "a INT, b INT").where("reason IS NULL")
     assert [tuple(r) for r in good.collect()] == [(1, 2, "1,2", None)]
     assert good._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    spark.range(200).select("id", F.col("id").alias("race_id")).write.partitionBy("race_id").parquet(f"{scratch}/many")
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list folders")
+    try:
+        assert readers.read_parquet(spark, f"{scratch}/many").count() == 200
+        assert spark.conf.get(key) == "10000"
+        tracker = context.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+        assert max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+        spark.conf.set(key, before)
